@@ -139,6 +139,11 @@ def burst_findings(rows: DataFrame, threshold: int = BURST_THRESHOLD, evidence:
         grouped = grouped.select(
             *BURST_KEYS, *(F.lit(None).cast("string").alias(n) for n in BURST_LISTS), "total"
         )
+    return burst_findings_from_lists(grouped, threshold)
+
+
+def burst_findings_from_lists(grouped: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
+    """Findings from groups that already carry their count and evidence lists."""
     return (
         grouped.where(F.col("total") > threshold)
         .select(*_window_columns(), "email", "metastore_id", *BURST_LISTS, "total")
