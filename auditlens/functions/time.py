@@ -91,10 +91,16 @@ def epoch_micros(col: Column, dtype: DataType) -> Column:
     raise TypeError(f"not a timestamp type: {dtype.simpleString()}")
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Whole ``unit``s in an integer column, rounding down, in exact integer arithmetic."""
+    rest = F.pmod(value, F.lit(unit))
+    return ((value - rest) / F.lit(unit)).cast("bigint")
+
+
 def wall_from_micros(micros: Column) -> Column:
     """UTC wall time (``timestamp_ntz``) of an epoch-microsecond column."""
-    days = F.floor(micros / F.lit(MICROS_PER_DAY))
-    rest = micros - days * F.lit(MICROS_PER_DAY)
+    days = floor_div(micros, MICROS_PER_DAY)
+    rest = F.pmod(micros, F.lit(MICROS_PER_DAY))
     base = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
     seconds = (rest.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
     return base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
@@ -118,12 +124,12 @@ def utc_date(col: Column, dtype: DataType) -> Column:
     """The UTC calendar date of a timestamp column of either kind."""
     if isinstance(dtype, TimestampNTZType):
         return col.cast("date")
-    return F.date_from_unix_date(F.floor(epoch_micros(col, dtype) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(epoch_micros(col, dtype), MICROS_PER_DAY).cast("int"))
 
 
 def hour_index(col: Column, dtype: DataType) -> Column:
     """Whole UTC hours since the epoch; the clock hour an event falls in."""
-    return F.floor(epoch_micros(col, dtype) / F.lit(MICROS_PER_HOUR))
+    return floor_div(epoch_micros(col, dtype), MICROS_PER_HOUR)
 
 
 def hour_start(hour: Column) -> Column:

@@ -34,6 +34,7 @@ from auditlens.functions.time import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     epoch_micros,
+    floor_div,
 )
 from auditlens.operators import detections as det
 from auditlens.operators.search import SEARCH_FILTERS
@@ -151,7 +152,7 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
         "source_ip_address",
         micros.alias("t"),
     ).where(F.col("t").isNotNull())
-    day = F.floor(F.col("t") / F.lit(MICROS_PER_DAY))
+    day = floor_div(F.col("t"), MICROS_PER_DAY)
 
     # Whole days: counts per (filters, day).
     per_day = rows.groupBy("email", "service_name", "action_name", "source_ip_address", day.alias("day")).agg(
@@ -161,7 +162,7 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
         _rekey(per_day, masks, ["day", "n"]).groupBy("mask", *_KEYS, "day").agg(F.sum("n").alias("n"))
     )
     right = keyed_days.select(*(F.col(c).alias(f"r_{c}") for c in ["mask", *_KEYS]), "day", "n")
-    spec_day = specs.withColumn("after_day", F.floor(F.col("after") / F.lit(MICROS_PER_DAY)))
+    spec_day = specs.withColumn("after_day", floor_div(F.col("after"), MICROS_PER_DAY))
     cond = _null_safe_join(spec_day, right, ["mask", *_KEYS]) & (
         spec_day["after_day"].isNull() | (right["day"] > spec_day["after_day"])
     )
@@ -172,7 +173,7 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
     on_days = rows.withColumn("day", day).join(bound_days, "day", "left_semi")
     # An event is later than a whole-second bound s when its second is later, or
     # it is in second s with a non-zero fraction: compare 2 * second + (fraction > 0) with 2 * s.
-    half = F.floor(F.col("t") / F.lit(MICROS_PER_SECOND)) * 2 + F.when(F.col("t") % MICROS_PER_SECOND != 0, 1).otherwise(0)
+    half = floor_div(F.col("t"), MICROS_PER_SECOND) * 2 + F.when(F.col("t") % MICROS_PER_SECOND != 0, 1).otherwise(0)
     per_second = on_days.groupBy(
         "email", "service_name", "action_name", "source_ip_address", "day", half.alias("half")
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -184,7 +185,7 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
     cond_s = (
         _null_safe_join(bound_specs, right_s, ["mask", *_KEYS])
         & (bound_specs["after_day"] == right_s["r_day"])
-        & (right_s["half"] > F.floor(bound_specs["after"] / F.lit(MICROS_PER_SECOND)) * 2)
+        & (right_s["half"] > floor_div(bound_specs["after"], MICROS_PER_SECOND) * 2)
     )
     partial = bound_specs.join(right_s, cond_s, "inner").groupBy("command_id").agg(F.sum("n").alias("n_part"))
 
@@ -239,7 +240,7 @@ def detection_counts_at(log: DataFrame, probes: DataFrame) -> DataFrame:
         F.unix_micros(F.col("as_of")).alias("as_of"),
     ).where(F.col("as_of").isNotNull())
     p = p.withColumn("cutoff", F.col("as_of") - F.lit(det.LOOKBACK_HOURS * MICROS_PER_HOUR))
-    p = p.withColumn("cut_hour", F.floor(F.col("cutoff") / F.lit(MICROS_PER_HOUR)))
+    p = p.withColumn("cut_hour", floor_div(F.col("cutoff"), MICROS_PER_HOUR))
 
     # 1. Bursts: full hours after the cutoff hour, plus the partial cutoff hour.
     p1 = p.where(F.col("number") == 1)
@@ -265,7 +266,7 @@ def detection_counts_at(log: DataFrame, probes: DataFrame) -> DataFrame:
 
     # 2. Destructive activity: groups on dates at or after the cutoff date.
     p2 = p.where(F.col("number") == 2).withColumn(
-        "d", F.floor(F.col("as_of") / F.lit(MICROS_PER_DAY)) - det.DESTRUCTIVE_LOOKBACK_DAYS
+        "d", floor_div(F.col("as_of"), MICROS_PER_DAY) - det.DESTRUCTIVE_LOOKBACK_DAYS
     )
     groups2 = (
         det.destructive_rows(log, days=None)
@@ -282,7 +283,7 @@ def detection_counts_at(log: DataFrame, probes: DataFrame) -> DataFrame:
     groups3 = edits.groupBy(*det.CONFIG_KEYS).agg(F.count(F.lit(1)).alias("c")).select(
         epoch_micros(F.col("event_time"), dtype).alias("t")
     )
-    groups3 = groups3.withColumn("h", F.floor(F.col("t") / F.lit(MICROS_PER_HOUR)))
+    groups3 = groups3.withColumn("h", floor_div(F.col("t"), MICROS_PER_HOUR))
     full3 = _suffix_counts(
         groups3.groupBy("h").agg(F.count(F.lit(1)).alias("n")),
         p3.select("probe_id", "number", (F.col("cut_hour") + 1).alias("h")),

@@ -46,6 +46,14 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert got == sorted(f"email: {e}, subject_name: <nil>" for e in awkward)
 
 
+def test_csv_round_trip_keeps_empty_and_null_cells_apart(spark):
+    rows = [event("2024-01-15 10:00:00", ip=v, event_id=f"r{i}") for i, v in enumerate(["", None, " ", "a\"b"])]
+    path = _fresh("csv")
+    export_csv(frame(spark, rows), path)
+    back = {r.event_id: r.source_ip_address for r in read_csv_export(spark, path).collect()}
+    assert back == {"r0": "", "r1": "<nil>", "r2": " ", "r3": 'a"b'}
+
+
 def test_empty_csv_still_has_its_header(spark):
     path = _fresh("csv")
     export_csv(frame(spark, []), path)
