@@ -74,3 +74,68 @@ def stream_search_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
         action="updatePermissions",
     )
     return spark.read.schema(raw(spark, data_dir, "audit_log").schema).parquet(f"{work}/alerts")
+
+
+# Reference SQL (DuckDB dialect, over a view named audit_log) stating what each
+# stream's result is once all input is consumed; tests compare the jobs with it.
+
+STREAM_DENIED_ACCESS_BURSTS_SQL = """
+WITH denied AS (
+  SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
+         user_identity.email AS email,
+         request_params['metastore_id'] AS metastore_id,
+         coalesce(request_params['workspace_id'], workspace_id) AS workspace_id,
+         action_name,
+         coalesce(request_params['table_full_name'], request_params['volume_full_name'],
+                  request_params['name'], request_params['url'], request_params['table_url'],
+                  request_params['table_id'], request_params['volume_id']) AS securable,
+         response.error_message AS error_message
+  FROM audit_log
+  WHERE action_name IN ('generateTemporaryTableCredential', 'generateTemporaryPathCredential',
+                        'generateTemporaryVolumeCredential', 'deltaSharingQueryTable',
+                        'deltaSharingQueryTableChanges')
+    AND response.status_code IN (401, 403)
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, email, metastore_id,
+       string_agg(workspace_id, ',' ORDER BY workspace_id) AS workspace_ids,
+       string_agg(action_name, ',' ORDER BY action_name) AS action_names,
+       string_agg(securable, ',' ORDER BY securable) AS securables,
+       string_agg(error_message, ',' ORDER BY error_message) AS errors,
+       count(*) AS total
+FROM denied
+GROUP BY window_start, email, metastore_id
+HAVING count(*) > 15
+"""
+
+STREAM_DESTRUCTIVE_ACTIVITY_SQL = """
+SELECT event_date, user_identity.email AS email,
+       coalesce(request_params['workspace_id'], workspace_id) AS workspace_id,
+       service_name, action_name, count(*) AS num_destructive_activities
+FROM audit_log
+WHERE user_identity.email IS NOT NULL AND user_identity.email <> 'System-User'
+  AND (contains(lower(action_name), 'delete') OR contains(lower(action_name), 'trash'))
+GROUP BY ALL
+"""
+
+STREAM_CONFIG_CHANGES_SQL = """
+SELECT event_time AT TIME ZONE 'UTC' AS event_time, user_identity.email AS email, workspace_id,
+       request_params['workspaceConfKeys'] AS "workspaceConfKeys",
+       request_params['workspaceConfValues'] AS "workspaceConfValues",
+       count(*) AS total
+FROM audit_log
+WHERE action_name = 'workspaceConfEdit'
+GROUP BY ALL
+"""
+
+STREAM_HOURLY_SERVICE_COUNTS_SQL = """
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('hour', event_time AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       service_name, count(*) AS events,
+       count(*) FILTER (WHERE response.status_code IN (401, 403)) AS denied,
+       count(DISTINCT user_identity.email) AS actors
+FROM audit_log WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_SEARCH_ALERTS_SQL = """
+SELECT * FROM audit_log WHERE service_name = 'unityCatalog' AND action_name = 'updatePermissions'
+"""
