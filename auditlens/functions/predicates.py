@@ -72,6 +72,17 @@ def within_hours(df: DataFrame, as_of_micros: int, hours: int, column: str = "ev
     return at_or_after(df, as_of_micros - hours * MICROS_PER_HOUR, column)
 
 
+def stored_on_or_after(micros: int, slack_days: int, column: str = "event_date") -> Column:
+    """Storage date no earlier than the UTC date of an instant, less ``slack_days``.
+
+    Added next to an event-time bound, this lets Spark skip whole date folders
+    of a table stored by ``event_date``.  It is only safe when an event is
+    never stored more than ``slack_days`` before its own date, so callers opt in.
+    """
+    moment = _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=micros)
+    return F.col(column) >= F.lit(moment.date() - _dt.timedelta(days=slack_days))
+
+
 def within_days(as_of_micros: int, days: int, column: str = "event_date") -> Column:
     """Stored date at or after the UTC date of ``as_of`` minus ``days``."""
     as_of = _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=as_of_micros)

@@ -49,6 +49,7 @@ from auditlens.functions.predicates import (
     is_denied,
     is_destructive,
     is_human_actor,
+    stored_on_or_after,
     within_days,
     within_hours,
 )
@@ -91,15 +92,21 @@ def denied_access_rows(
     hours: int | None = LOOKBACK_HOURS,
     actions=DATA_ACCESS_ACTIONS,
     statuses=DENIED_STATUSES,
+    date_slack_days: int | None = None,
 ) -> DataFrame:
     """The refused data-access requests a burst is made of, with their evidence.
 
-    ``hours=None`` drops the look-back bound (the whole log).
+    ``hours=None`` drops the look-back bound (the whole log).  With
+    ``date_slack_days`` set, the look-back also bounds the storage date, so a
+    table stored by ``event_date`` is pruned to the last few date folders.
     """
     dtype = _time_type(df)
     condition = is_data_access(actions) & is_denied(statuses)
     if hours is not None:
         condition = condition & within_hours(df, as_of_micros(as_of), hours)
+        if date_slack_days is not None:
+            cutoff = as_of_micros(as_of) - hours * 3_600_000_000
+            condition = condition & stored_on_or_after(cutoff, date_slack_days)
     return df.where(condition).select(
         F.col("event_id"),
         F.col("event_time"),
@@ -158,14 +165,16 @@ def denied_access_bursts(
     hours: int = LOOKBACK_HOURS,
     threshold: int = BURST_THRESHOLD,
     evidence: bool = True,
+    date_slack_days: int | None = None,
 ) -> DataFrame:
     """Actors refused data-access credentials more than ``threshold`` times in a clock hour.
 
     Columns: window_start, window_end, email, metastore_id, workspace_ids,
     action_names, securables, errors, total; ordered by total descending.
-    ``evidence=False`` skips the four lists when only counts are wanted.
+    ``evidence=False`` skips the four lists when only counts are wanted;
+    ``date_slack_days`` enables date-folder pruning (see ``denied_access_rows``).
     """
-    rows = denied_access_rows(df, as_of=as_of, hours=hours)
+    rows = denied_access_rows(df, as_of=as_of, hours=hours, date_slack_days=date_slack_days)
     return burst_findings(rows, threshold, evidence)
 
 
@@ -352,16 +361,24 @@ CONFIG_KEYS = ["event_time", "email", "workspace_id", "workspaceConfKeys", "work
 
 
 def config_edit_rows(
-    df: DataFrame, *, as_of: str | _dt.datetime | None = None, hours: int | None = LOOKBACK_HOURS
+    df: DataFrame,
+    *,
+    as_of: str | _dt.datetime | None = None,
+    hours: int | None = LOOKBACK_HOURS,
+    date_slack_days: int | None = None,
 ) -> DataFrame:
     """Configuration edits in the look-back, with the keys and values they set.
 
     ``hours=None`` drops the look-back bound (the whole log).  ``event_time``
     keeps its stored type; callers convert it after aggregating.
+    ``date_slack_days`` enables date-folder pruning as in ``denied_access_rows``.
     """
     condition = is_config_edit()
     if hours is not None:
         condition = condition & within_hours(df, as_of_micros(as_of), hours)
+        if date_slack_days is not None:
+            cutoff = as_of_micros(as_of) - hours * 3_600_000_000
+            condition = condition & stored_on_or_after(cutoff, date_slack_days)
     return df.where(condition).select(
         "event_time",
         email().alias("email"),
@@ -383,7 +400,11 @@ def collapse_config_edits(rows: DataFrame) -> DataFrame:
 
 
 def config_changes(
-    df: DataFrame, *, as_of: str | _dt.datetime | None = None, hours: int = LOOKBACK_HOURS
+    df: DataFrame,
+    *,
+    as_of: str | _dt.datetime | None = None,
+    hours: int = LOOKBACK_HOURS,
+    date_slack_days: int | None = None,
 ) -> DataFrame:
     """Workspace configuration edits of the last ``hours``, identical edits collapsed.
 
@@ -391,7 +412,7 @@ def config_changes(
     workspaceConfValues, total; newest first.  Keys and values are whole
     strings; comma-joined lists are not split.
     """
-    return collapse_config_edits(config_edit_rows(df, as_of=as_of, hours=hours))
+    return collapse_config_edits(config_edit_rows(df, as_of=as_of, hours=hours, date_slack_days=date_slack_days))
 
 
 def config_change_history(df: DataFrame) -> DataFrame:

@@ -162,3 +162,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert in_utc == elsewhere
+
+
+def test_date_pruning_is_opt_in_and_prunes_folders(spark):
+    import os
+    import tempfile
+
+    from auditlens.sinks.files import land_by_date
+    from auditlens.sinks.landing import read_table
+    from tests.rows import AUDIT_SCHEMA
+
+    rows = [denial("2024-01-30 10:05:00") for _ in range(16)] + [denial("2024-01-10 10:05:00") for _ in range(16)]
+    path = os.path.join(tempfile.mkdtemp(prefix="pruned-"), "audit")
+    land_by_date(frame(spark, rows), path)
+    table = read_table(spark, path, AUDIT_SCHEMA)
+    pruned = det.denied_access_bursts(table, as_of=AS_OF, date_slack_days=1)
+    assert [r.total for r in pruned.collect()] == [16]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan.split("PartitionFilters")[1]
+    assert det.denied_access_bursts(table, as_of=AS_OF).count() == 1
