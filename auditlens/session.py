@@ -19,18 +19,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate and landed files."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            # Named as a session setting only: DataFrame.checkpoint() needs it on the context too.
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder that every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="auditlens-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
