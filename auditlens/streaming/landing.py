@@ -9,36 +9,14 @@ and appends nothing, and a late copy, however late, is still recognised.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditlens.operators.quality import dedupe_events
+from auditlens.sinks.landing import append_new_events
 from auditlens.sources.increment import normalise_increment
 from auditlens.streaming.sources import run_to_end
 
 
-def _existing_ids(spark: SparkSession, table: str, schema: StructType, dates: list) -> DataFrame | None:
-    try:
-        landed = spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        return None
-    return landed.where(F.col("event_date").isin(dates)).select("event_date", "event_id")
-
-
-def append_new_events(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append the events of ``rows`` that ``table`` does not hold, one row per event."""
-    batch = dedupe_events(rows)
-    dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    existing = _existing_ids(spark, table, rows.schema, dates)
-    if existing is not None:
-        batch = batch.join(existing, ["event_date", "event_id"], "left_anti").select(*rows.columns)
-    batch.write.mode("append").partitionBy("event_date").parquet(table)
-
-
 def stream_land(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Land a stream of audit rows into ``table``, resuming from ``checkpoint``."""
     spark = stream.sparkSession
