@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.params import email, error_message, securable, status_code
+from auditlens.functions.params import error_message, securable, status_code
 from auditlens.functions.predicates import (
     after_time,
     all_of,
@@ -23,7 +23,7 @@ from auditlens.functions.predicates import (
     by_source_ip,
     by_user,
 )
-from auditlens.functions.time import epoch_micros_of, utc_wall_time
+from auditlens.functions.time import utc_wall_time
 
 # The search filters in the order their predicates are listed.
 SEARCH_FILTERS = ("user", "service", "action", "after", "source_ip")
@@ -84,7 +84,6 @@ def actor_timeline(
 ) -> DataFrame:
     """One actor's events after a time, newest first, with outcome and object lifted out."""
     dtype = df.schema["event_time"].dataType
-    epoch_micros_of(after)  # validates the value before any data is read
     rows = df.where(by_user(user) & after_time(df, after))
     return rows.select(
         "event_id",
@@ -99,4 +98,4 @@ def actor_timeline(
     ).orderBy(F.desc("event_time"), "event_id")
 
 
-__all__ = ["SEARCH_FILTERS", "search", "search_predicates", "actor_timeline", "email"]
+__all__ = ["SEARCH_FILTERS", "search", "search_predicates", "actor_timeline"]
