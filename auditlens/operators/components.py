@@ -53,23 +53,21 @@ def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) ->
         moved = labels.join(offered, "email", "left").select(
             "email", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp")
         )
+        # Each label also jumps to its own label's label; the previous label is
+        # kept alongside so that the round's change is read from the checkpoint.
         jumped = (
             moved.alias("a")
             .join(moved.alias("b"), F.col("a.comp") == F.col("b.email"), "left")
+            .join(labels.select("email", F.col("comp").alias("before")).alias("o"), F.col("a.email") == F.col("o.email"))
             .select(
                 F.col("a.email").alias("email"),
                 F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
+                F.col("before"),
             )
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "email")
-            .where(F.col("n.comp") != F.col("o.comp"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("comp") != F.col("before")).limit(1).count()
+        labels = jumped.select("email", "comp")
         if changed == 0:
             break
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))

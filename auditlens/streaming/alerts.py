@@ -14,7 +14,8 @@ from auditlens.operators.search import search
 from auditlens.streaming.sources import run_to_end
 
 
-def stream_search_alerts(stream: DataFrame, sink: str, checkpoint: str, **filters) -> None:
+def stream_search_alerts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None, **filters):
     """Append every streamed row matching ``filters`` (as in ``search``) to the Parquet sink folder."""
     matches = search(stream, **filters)
-    run_to_end(matches.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    writer = matches.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return run_to_end(writer, checkpoint, trigger)

@@ -17,17 +17,19 @@ from auditlens.sources.increment import normalise_increment
 from auditlens.streaming.sources import run_to_end
 
 
-def stream_land(stream: DataFrame, table: str, checkpoint: str) -> None:
+def stream_land(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
     """Land a stream of audit rows into ``table``, resuming from ``checkpoint``."""
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
         append_new_events(spark, table, batch)
 
-    run_to_end(stream.writeStream.foreachBatch(land), checkpoint)
+    return run_to_end(stream.writeStream.foreachBatch(land), checkpoint, trigger)
 
 
-def stream_upsert(stream: DataFrame, table: str, quarantine: str, checkpoint: str, columns: list[str]) -> None:
+def stream_upsert(
+    stream: DataFrame, table: str, quarantine: str, checkpoint: str, columns: list[str], trigger: dict | None = None
+):
     """Normalise a stream of second-feed rows, quarantine unreadable ones and add new events to ``table``.
 
     Quarantined rows of a batch are written under its batch id, replacing
@@ -40,7 +42,7 @@ def stream_upsert(stream: DataFrame, table: str, quarantine: str, checkpoint: st
         parts.quarantine.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         append_new_events(spark, table, parts.good.select(*columns))
 
-    run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint)
+    return run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_landed_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

@@ -26,7 +26,16 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a stream that processes everything available now, then wait for it to finish."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_to_end(writer, checkpoint: str, trigger: dict | None = None):
+    """Start a stream resuming from ``checkpoint``.
+
+    With no ``trigger`` it processes everything available now and returns when
+    done.  With one (for example ``{"processingTime": "1 minute"}``) it keeps
+    running and the started query is returned for the caller to manage.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query

@@ -34,7 +34,7 @@ class StreamedSummary:
     emit: Callable[[dict[str, DataFrame], dict[str, DataFrame]], DataFrame] | None = None
 
 
-def run_summary(stream: DataFrame, summary: StreamedSummary, root: str) -> None:
+def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger: dict | None = None):
     """Keep ``summary``'s partials for every batch of ``stream`` under ``root``.
 
     When the summary emits results, each batch also writes the current
@@ -51,7 +51,7 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str) -> None:
             current = _read_partials(spark, root, parts)
             summary.emit(current, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
-    run_to_end(stream.writeStream.foreachBatch(step), f"{root}/checkpoint")
+    return run_to_end(stream.writeStream.foreachBatch(step), f"{root}/checkpoint", trigger)
 
 
 def _read_partials(spark: SparkSession, root: str, parts) -> dict[str, DataFrame]:
