@@ -56,3 +56,14 @@ def test_no_python_runs_per_row(spark, sf001):
     for job in (monitoring.denied_access_bursts_job, monitoring.destructive_activity_job, reporting.hourly_service_counts_job):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan
+
+
+def test_query_log_binds_values(spark):
+    from auditlens.sources.sql import query_log
+
+    rows = [event("2024-01-15 00:00:00", email="o'brien@example.com"), event("2024-01-15 00:00:00", email="x")]
+    sql = "SELECT user_identity.email AS email FROM {log} WHERE user_identity.email = :user"
+    assert [r.email for r in query_log(spark, sql, log=frame(spark, rows), user="o'brien@example.com").collect()] == [
+        "o'brien@example.com"
+    ]
+    assert query_log(spark, sql, log=frame(spark, rows), user="x' OR '1'='1").count() == 0
