@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from auditlens.sources.shared_table import SharedTableSource, SharingError
+from auditlens.sources.shared_table import SharingError, register_source
 
 # A made-up token for the test only.
 TOKEN = "dummy-token-123"
@@ -31,14 +31,15 @@ def _setup(spark, sf001, reply_lines=None, expiry="2999-01-01T00:00:00Z"):
     profile = os.path.join(root, "config.share")
     with open(profile, "w") as handle:
         json.dump({"shareCredentialsVersion": 1, "bearerToken": TOKEN, "endpoint": f"file://{root}/api/", "expirationTime": expiry}, handle)
-    spark.dataSource.register(SharedTableSource)
+    register_source(spark)
+    spark.sparkContext.addPyFile(os.path.join(os.path.dirname(os.path.abspath(__file__)), "local_sharing.py"))
     reader = (
         spark.read.format("auditlens_share")
         .option("profile", profile)
         .option("share", "s")
         .option("schema", "d")
         .option("table", "t")
-        .option("transport", "tests.local_sharing:transport")
+        .option("transport", "local_sharing:transport")
     )
     return reader, query
 
