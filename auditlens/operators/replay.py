@@ -154,12 +154,24 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
     ).where(F.col("t").isNotNull())
     day = floor_div(F.col("t"), MICROS_PER_DAY)
 
+    # The (mask, key values) combinations some command asks for; summary rows
+    # outside them are dropped before they are shuffled.
+    wanted = specs.select("mask", *_KEYS).distinct()
+
+    def asked_for(keyed: DataFrame) -> DataFrame:
+        probe = wanted.select(*(F.col(c).alias(f"w_{c}") for c in ["mask", *_KEYS]))
+        cond = None
+        for c in ["mask", *_KEYS]:
+            term = keyed[c].eqNullSafe(probe[f"w_{c}"])
+            cond = term if cond is None else cond & term
+        return keyed.join(probe, cond, "left_semi")
+
     # Whole days: counts per (filters, day).
     per_day = rows.groupBy("email", "service_name", "action_name", "source_ip_address", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    keyed_days = (
-        _rekey(per_day, masks, ["day", "n"]).groupBy("mask", *_KEYS, "day").agg(F.sum("n").alias("n"))
+    keyed_days = asked_for(_rekey(per_day, masks, ["day", "n"])).groupBy("mask", *_KEYS, "day").agg(
+        F.sum("n").alias("n")
     )
     right = keyed_days.select(*(F.col(c).alias(f"r_{c}") for c in ["mask", *_KEYS]), "day", "n")
     spec_day = specs.withColumn("after_day", floor_div(F.col("after"), MICROS_PER_DAY))
@@ -177,9 +189,9 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
     per_second = on_days.groupBy(
         "email", "service_name", "action_name", "source_ip_address", "day", half.alias("half")
     ).agg(F.count(F.lit(1)).alias("n"))
-    keyed_seconds = (
-        _rekey(per_second, masks, ["day", "half", "n"]).groupBy("mask", *_KEYS, "day", "half").agg(F.sum("n").alias("n"))
-    )
+    keyed_seconds = asked_for(_rekey(per_second, masks, ["day", "half", "n"])).groupBy(
+        "mask", *_KEYS, "day", "half"
+    ).agg(F.sum("n").alias("n"))
     right_s = keyed_seconds.select(*(F.col(c).alias(f"r_{c}") for c in ["mask", *_KEYS]), F.col("day").alias("r_day"), "half", "n")
     bound_specs = spec_day.where(F.col("after").isNotNull())
     cond_s = (
