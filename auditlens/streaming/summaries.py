@@ -32,6 +32,8 @@ class StreamedSummary:
     partial: Callable[[DataFrame], dict[str, DataFrame]]
     merge: Callable[[dict[str, DataFrame]], DataFrame]
     emit: Callable[[dict[str, DataFrame], dict[str, DataFrame]], DataFrame] | None = None
+    # Column each batch's partials are stored by, so later reads can prune folders.
+    stored_by: str | None = None
 
 
 def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger: dict | None = None):
@@ -45,9 +47,17 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
     def step(batch: DataFrame, batch_id: int) -> None:
         parts = summary.partial(batch)
         for part, frame in parts.items():
-            frame.write.mode("overwrite").parquet(f"{root}/{part}/batch={batch_id}")
+            writer = frame.write.mode("overwrite")
+            if summary.stored_by:
+                writer = writer.partitionBy(summary.stored_by)
+            writer.parquet(f"{root}/{part}/batch={batch_id}")
         if summary.emit is not None:
-            touched = {part: spark.read.parquet(f"{root}/{part}/batch={batch_id}") for part in parts}
+            touched = {
+                part: spark.read.option("basePath", f"{root}/{part}/batch={batch_id}").parquet(
+                    f"{root}/{part}/batch={batch_id}"
+                )
+                for part in parts
+            }
             current = _read_partials(spark, root, parts)
             summary.emit(current, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
@@ -55,7 +65,7 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
 
 
 def _read_partials(spark: SparkSession, root: str, parts) -> dict[str, DataFrame]:
-    return {part: spark.read.parquet(f"{root}/{part}").drop("batch") for part in parts}
+    return {part: spark.read.option("basePath", f"{root}/{part}").parquet(f"{root}/{part}").drop("batch") for part in parts}
 
 
 def read_summary(spark: SparkSession, summary: StreamedSummary, root: str, parts: list[str]) -> DataFrame:
@@ -77,9 +87,16 @@ def _burst_merge(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def _burst_emit(parts: dict[str, DataFrame], touched: dict[str, DataFrame]) -> DataFrame:
+    """Current findings for the groups a batch touched.
+
+    Partials are stored by hour, and the hours a batch touches are few (bounded
+    by the clock, not by rows), so only those hour folders of earlier batches
+    are read.
+    """
     keys = touched["counts"].select(*det.BURST_KEYS).distinct()
+    hours = [r[0] for r in keys.select("hour").distinct().collect()]
     cond = None
-    counts = parts["counts"]
+    counts = parts["counts"].where(F.col("hour").isin(hours))
     for k in det.BURST_KEYS:
         term = counts[k].eqNullSafe(keys[k])
         cond = term if cond is None else cond & term
@@ -87,7 +104,7 @@ def _burst_emit(parts: dict[str, DataFrame], touched: dict[str, DataFrame]) -> D
     return _burst_merge({"counts": current})
 
 
-DENIED_BURSTS = StreamedSummary("denied_access_bursts", _burst_partial, _burst_merge, _burst_emit)
+DENIED_BURSTS = StreamedSummary("denied_access_bursts", _burst_partial, _burst_merge, _burst_emit, stored_by="hour")
 
 
 # --- destructive activity, over the whole log ------------------------------------------

@@ -80,6 +80,15 @@ def test_summaries_over_several_batches_equal_the_batch_answer(spark, sf001):
         summaries.run_summary(file_stream(spark, inbox, "audit_log-*.parquet", schema, max_files_per_trigger=1), summary, out)
         got = summaries.read_summary(spark, summary, out, parts)
         assert _rows(got.select(*expected.columns)) == _rows(expected), summary.name
+        if summary.emit is not None:
+            emitted = spark.read.parquet(os.path.join(out, "emitted")).drop("batch")
+            # Every finding was emitted by the batch that completed it, with its final count.
+            final = {(r.window_start, r.email, r.metastore_id): r.total for r in expected.collect()}
+            latest = {}
+            for r in emitted.collect():
+                key = (r.window_start, r.email, r.metastore_id)
+                latest[key] = max(latest.get(key, 0), r.total)
+            assert latest == final
 
 
 def test_search_alerts_are_delivered_once(spark, sf001):
