@@ -13,9 +13,9 @@ joined to the summary:
   day of the date itself is counted per second from the rows of that day only.
 * **Monitors.**  A detection's finding count at time ``as_of`` is the number
   of groups at or after a cutoff.  Groups are counted per hour (or day), and a
-  running total from the newest hour back answers "how many groups after hour
-  h" for every command by an equi-join on h; only the partial hour at the
-  cutoff is recounted from its rows.
+  running total from the newest hour back, over the hours that occur, answers
+  "how many groups from hour h on" for every command by an equi-join on h;
+  only the partial hour at the cutoff is recounted from its rows.
 
 Either way the work grows with the log plus the commands, not with their
 product.
@@ -220,15 +220,12 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
 def _suffix_counts(counts: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     """For each probe (probe_id, number, key): the sum of ``counts.n`` over keys at or after its key.
 
-    A dense axis spans the keys of both inputs; a running total from the end
-    of the axis is one window over the axis, which is as long as the span of
-    hours or days, not the number of rows.  Probes then look their key up with
-    an equi-join.
+    The axis is the distinct keys of both inputs - hours or days that occur,
+    so a stray far-off timestamp adds one point, not a span.  A running total
+    from the end of the axis is one window over it, and probes look their key
+    up with an equi-join.
     """
-    bounds = counts.select(F.col(key)).unionByName(probes.select(F.col(key))).agg(
-        F.min(key).alias("lo"), F.max(key).alias("hi")
-    )
-    axis = bounds.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias(key))
+    axis = counts.select(key).unionByName(probes.select(key)).distinct()
     filled = axis.join(counts, key, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
     running = filled.withColumn(
         "after", F.sum("n").over(Window.orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, 0))
