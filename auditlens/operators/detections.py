@@ -433,23 +433,24 @@ class Detection:
 
 
 # The detections in their fixed order; users select them by 1-based number.
+# The names are the ones findings are reported under.
 DETECTIONS = (
     Detection(
         1,
         "repeated_unauthorized_uc_data_requests",
-        "Detect repeated unauthorized UC data requests.",
+        "Actors refused data-access credentials in bursts within one clock hour.",
         denied_access_bursts,
     ),
     Detection(
         2,
         "destructive_activities_last_90_days",
-        "Monitor destructive activities over the last 90 days.",
+        "Delete and trash actions per day, actor, workspace, service and action.",
         destructive_activity,
     ),
     Detection(
         3,
         "changes_to_workspace_configuration",
-        "Detect changes to workspace configuration in the last 24 hours.",
+        "Workspace configuration edits of the last day, identical edits counted once.",
         config_changes,
     ),
 )
