@@ -64,6 +64,10 @@ def stream_hourly_service_counts_job(spark: SparkSession, data_dir: str) -> Data
     return _run_streamed_summary(spark, data_dir, summaries.HOURLY_SERVICE_COUNTS, ["counts", "actors"])
 
 
+def stream_actor_first_last_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, summaries.ACTOR_PROFILES, ["counts", "workspaces", "addresses"])
+
+
 def stream_search_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-alerts")
     stream_search_alerts(
@@ -139,3 +143,11 @@ FROM audit_log WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
 STREAM_SEARCH_ALERTS_SQL = """
 SELECT * FROM audit_log WHERE service_name = 'unityCatalog' AND action_name = 'updatePermissions'
 """
+
+STREAM_ACTOR_FIRST_LAST_SEEN_SQL = """
+SELECT user_identity.email AS email, count(*) AS events,
+       min(event_time AT TIME ZONE 'UTC') AS first_seen, max(event_time AT TIME ZONE 'UTC') AS last_seen,
+       count(DISTINCT workspace_id) AS workspaces,
+       count(DISTINCT source_ip_address) FILTER (WHERE source_ip_address <> '') AS addresses
+FROM audit_log WHERE user_identity.email IS NOT NULL GROUP BY 1
+"""

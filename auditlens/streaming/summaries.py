@@ -177,3 +177,45 @@ def _hourly_merge(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 HOURLY_SERVICE_COUNTS = StreamedSummary("hourly_service_counts", _hourly_partial, _hourly_merge)
+
+
+# --- actor profiles ------------------------------------------------------------------------
+
+
+def _actor_partial(batch: DataFrame) -> dict[str, DataFrame]:
+    rows = batch.where(email().isNotNull()).select(
+        email().alias("email"), "event_time", F.col("workspace_id").cast("string").alias("workspace_id"),
+        "source_ip_address",
+    )
+    counts = rows.groupBy("email").agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    workspaces = rows.select("email", "workspace_id").where(F.col("workspace_id").isNotNull()).distinct()
+    addresses = (
+        rows.select("email", F.col("source_ip_address").alias("address"))
+        .where(F.col("address").isNotNull() & (F.col("address") != ""))
+        .distinct()
+    )
+    return {"counts": counts, "workspaces": workspaces, "addresses": addresses}
+
+
+def _actor_merge(parts: dict[str, DataFrame]) -> DataFrame:
+    counts = parts["counts"]
+    dtype = counts.schema["first"].dataType
+    merged = counts.groupBy("email").agg(
+        F.sum("events").cast("bigint").alias("events"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    workspaces = parts["workspaces"].groupBy("email").agg(F.count_distinct("workspace_id").alias("workspaces"))
+    addresses = parts["addresses"].groupBy("email").agg(F.count_distinct("address").alias("addresses"))
+    joined = merged.join(workspaces, "email", "left").join(addresses, "email", "left")
+    return joined.select(
+        "email",
+        "events",
+        utc_wall_time(F.col("first"), dtype).alias("first_seen"),
+        utc_wall_time(F.col("last"), dtype).alias("last_seen"),
+        F.coalesce(F.col("workspaces"), F.lit(0)).alias("workspaces"),
+        F.coalesce(F.col("addresses"), F.lit(0)).alias("addresses"),
+    )
+
+
+ACTOR_PROFILES = StreamedSummary("actor_first_last_seen", _actor_partial, _actor_merge)

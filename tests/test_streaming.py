@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from auditlens.operators import detections as det
 from auditlens.operators.quality import dedupe_events
-from auditlens.operators.summaries import hourly_service_counts
+from auditlens.operators.summaries import actor_first_last_seen, hourly_service_counts
 from auditlens.plans.tables import raw
 from auditlens.streaming import summaries
 from auditlens.streaming.alerts import stream_search_alerts
@@ -74,6 +74,7 @@ def test_summaries_over_several_batches_equal_the_batch_answer(spark, sf001):
         (summaries.DESTRUCTIVE, ["counts"], det.destructive_activity(log, days=None)),
         (summaries.CONFIG_CHANGES, ["counts"], det.config_change_history(log)),
         (summaries.DENIED_BURSTS, ["counts"], det.denied_access_bursts(log, hours=None)),
+        (summaries.ACTOR_PROFILES, ["counts", "workspaces", "addresses"], actor_first_last_seen(log)),
     ]
     for summary, parts, expected in cases:
         out = os.path.join(root, summary.name)
