@@ -36,7 +36,7 @@ def test_cells_render_as_text(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
-    awkward = ['say "no", ok', "  padded  ", "", "two\nlines", "comma,inside"]
+    awkward = ['say "no", ok', "  padded  ", "", "two\nlines", "comma,inside", "cr\ronly", "crlf\r\nline"]
     rows = [event("2024-01-15 10:00:00", email=e) for e in awkward]
     path = _fresh("csv")
     export_csv(frame(spark, rows), path)
