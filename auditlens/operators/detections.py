@@ -54,6 +54,7 @@ from auditlens.functions.predicates import (
     within_hours,
 )
 from auditlens.functions.time import (
+    MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     epoch_micros,
     epoch_micros_of,
@@ -103,10 +104,10 @@ def denied_access_rows(
     dtype = _time_type(df)
     condition = is_data_access(actions) & is_denied(statuses)
     if hours is not None:
-        condition = condition & within_hours(df, as_of_micros(as_of), hours)
+        now = as_of_micros(as_of)
+        condition = condition & within_hours(df, now, hours)
         if date_slack_days is not None:
-            cutoff = as_of_micros(as_of) - hours * 3_600_000_000
-            condition = condition & stored_on_or_after(cutoff, date_slack_days)
+            condition = condition & stored_on_or_after(now - hours * MICROS_PER_HOUR, date_slack_days)
     return df.where(condition).select(
         F.col("event_id"),
         F.col("event_time"),
@@ -375,10 +376,10 @@ def config_edit_rows(
     """
     condition = is_config_edit()
     if hours is not None:
-        condition = condition & within_hours(df, as_of_micros(as_of), hours)
+        now = as_of_micros(as_of)
+        condition = condition & within_hours(df, now, hours)
         if date_slack_days is not None:
-            cutoff = as_of_micros(as_of) - hours * 3_600_000_000
-            condition = condition & stored_on_or_after(cutoff, date_slack_days)
+            condition = condition & stored_on_or_after(now - hours * MICROS_PER_HOUR, date_slack_days)
     return df.where(condition).select(
         "event_time",
         email().alias("email"),
