@@ -44,12 +44,17 @@ def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) ->
     )
     edges = actor_address_edges(df)
     shared = edges.groupBy("ip").agg(F.count(F.lit(1)).alias("actors")).where(F.col("actors") <= max_actors)
-    links = edges.join(shared.select("ip"), "ip").checkpoint(eager=True)
+    links = edges.join(shared.select("ip"), "ip")
+    # Edges outnumber actors; keep them partitioned both ways so that the
+    # joins of every round shuffle labels, never edges.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_actor = links.repartition(parts, "email").checkpoint(eager=True)
+    by_address = links.repartition(parts, "ip").checkpoint(eager=True)
 
-    labels = nodes.select("email", F.col("email").alias("comp")).checkpoint(eager=True)
+    labels = nodes.select("email", F.col("email").alias("comp")).repartition(parts, "email").checkpoint(eager=True)
     while True:
-        per_ip = links.join(labels, "email").groupBy("ip").agg(F.min("comp").alias("m"))
-        offered = links.join(per_ip, "ip").groupBy("email").agg(F.min("m").alias("m"))
+        per_ip = by_actor.join(labels, "email").groupBy("ip").agg(F.min("comp").alias("m"))
+        offered = by_address.join(per_ip, "ip").groupBy("email").agg(F.min("m").alias("m"))
         moved = labels.join(offered, "email", "left").select(
             "email", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp")
         )
@@ -64,6 +69,7 @@ def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) ->
                 F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
                 F.col("before"),
             )
+            .repartition(parts, "email")
             .checkpoint(eager=True)
         )
         changed = jumped.where(F.col("comp") != F.col("before")).limit(1).count()
