@@ -106,3 +106,33 @@ def test_search_alerts_are_delivered_once(spark, sf001):
 
     expected = search(raw(spark, sf001, "audit_log"), **filters)
     assert _rows(spark.read.schema(schema).parquet(sink)) == _rows(expected)
+
+
+def test_streamed_upsert_after_a_restart_equals_the_batch_merge(spark, sf001):
+    from auditlens.plans.landing import merge_increment_job
+    from auditlens.sinks.landing import land_deduplicated
+    from auditlens.streaming.landing import stream_upsert
+
+    root = tempfile.mkdtemp(prefix="upsert-")
+    inbox, staging = os.path.join(root, "inbox"), os.path.join(root, "staging")
+    os.makedirs(inbox)
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(sf001, "audit_increment.parquet"))
+    half = table.num_rows // 2
+    parts = []
+    for i, piece in enumerate((table.slice(0, half), table.slice(half))):
+        name = os.path.join(staging, f"increment-{i}.parquet")
+        pq.write_table(piece, name)
+        parts.append(name)
+    log = raw(spark, sf001, "audit_log")
+    landed, checkpoint, quarantine = os.path.join(root, "audit"), os.path.join(root, "cp"), os.path.join(root, "q")
+    land_deduplicated(log, landed)
+    schema = spark.read.parquet(os.path.join(sf001, "audit_increment.parquet")).schema
+    os.link(parts[0], os.path.join(inbox, os.path.basename(parts[0])))
+    stream_upsert(file_stream(spark, inbox, "increment-*.parquet", schema), landed, quarantine, checkpoint, log.columns)
+    os.link(parts[1], os.path.join(inbox, os.path.basename(parts[1])))
+    stream_upsert(file_stream(spark, inbox, "increment-*.parquet", schema), landed, quarantine, checkpoint, log.columns)
+    got = read_landed_table(spark, landed, log.schema)
+    expected = merge_increment_job(spark, sf001)
+    key = ["event_id", "event_time", "workspace_id", "action_name"]
+    assert _rows(got.select(*key)) == _rows(expected.select(*key))
