@@ -29,7 +29,10 @@ def search_record_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_detection_csv(spark: SparkSession, data_dir: str, selection: int, path: str) -> DataFrame:
     """Write one detection's findings to a CSV folder and read them back."""
-    (detection,) = select_detections(selection)
+    chosen = select_detections(selection)
+    if len(chosen) != 1:
+        raise ValueError("a CSV export holds one detection's findings: choose 1, 2 or 3")
+    (detection,) = chosen
     findings = detection_results(audit_log(spark, data_dir), selection, as_of=MONITOR_AS_OF)[detection.name]
     export_csv(findings, path)
     return read_csv_export(spark, path)

@@ -96,3 +96,14 @@ def test_snapshot_keeps_the_cutoff_row_and_replaces_the_copy(spark):
     assert sorted(r.event_id for r in back.collect()) == ["after", "at"]
     assert os.path.isdir(os.path.join(path, "event_date=2024-01-15"))
     assert back.where(F.col("event_date").isNull()).count() == 0
+
+
+def test_detection_export_needs_one_detection(spark, sf001):
+    import pytest
+
+    from auditlens.plans.exports import export_detection_csv
+
+    with pytest.raises(ValueError):
+        export_detection_csv(spark, sf001, 0, _fresh("csv"))
+    back = export_detection_csv(spark, sf001, 3, _fresh("csv"))
+    assert back.columns == ["event_time", "email", "workspace_id", "workspaceConfKeys", "workspaceConfValues", "total"]
