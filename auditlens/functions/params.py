@@ -3,6 +3,11 @@
 ``request_params`` is a ``map<string,string>`` once the log has been
 conformed (see ``auditlens.sources.audit``).  A missing key and a key whose
 value is JSON null both read as NULL; an empty string is a present value.
+
+Stored maps can hold a key more than once; the last entry is the value, as a
+JSON object with a repeated key reads, and as the other feed encodes the same
+events.  Spark's own map lookup returns the first entry, so lookups here find
+the last one with array functions that stay inside code generation.
 """
 
 from __future__ import annotations
@@ -33,8 +38,11 @@ DETECTION_PARAM_KEYS = (
 
 
 def request_param(key: str, params: str = "request_params") -> Column:
-    """The value of one request parameter; NULL when absent or NULL."""
-    return F.try_element_at(F.col(params), F.lit(key))
+    """The value of one request parameter (its last entry); NULL when absent or NULL."""
+    m = F.col(params)
+    from_end = F.array_position(F.reverse(F.map_keys(m)), F.lit(key))
+    index = (F.size(m) - from_end + 1).cast("int")
+    return F.when(from_end > 0, F.try_element_at(F.map_values(m), index))
 
 
 def effective_workspace(params: str = "request_params", column: str = "workspace_id") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import detections as det
+from auditlens.plans.reference_sql import last_entry_lookups
 from auditlens.plans.tables import audit_log
 
 # The monitoring time the jobs use unless told otherwise (UTC).
@@ -74,7 +75,7 @@ _DENIED_ROWS_SQL = f"""
     AND event_time AT TIME ZONE 'UTC' >= TIMESTAMP '2024-11-30 00:30:00'
 """
 
-DENIED_ACCESS_BURSTS_SQL = f"""
+DENIED_ACCESS_BURSTS_SQL = last_entry_lookups(f"""
 WITH denied AS ({_DENIED_ROWS_SQL})
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, email, metastore_id,
        string_agg(workspace_id, ',' ORDER BY workspace_id) AS workspace_ids,
@@ -86,17 +87,17 @@ FROM denied
 GROUP BY window_start, email, metastore_id
 HAVING count(*) > 15
 ORDER BY total DESC
-"""
+""")
 
-DENIED_ACCESS_HOURLY_GROUPS_SQL = f"""
+DENIED_ACCESS_HOURLY_GROUPS_SQL = last_entry_lookups(f"""
 WITH denied AS ({_DENIED_ROWS_SQL})
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, email, metastore_id,
        count(*) AS total, count(DISTINCT action_name) AS actions
 FROM denied
 GROUP BY window_start, email, metastore_id
-"""
+""")
 
-DENIED_ACCESS_EVIDENCE_SQL = f"""
+DENIED_ACCESS_EVIDENCE_SQL = last_entry_lookups(f"""
 WITH denied AS ({_DENIED_ROWS_SQL}),
 findings AS (
   SELECT window_start, email, metastore_id FROM denied
@@ -108,9 +109,9 @@ FROM denied d JOIN findings f
   ON d.window_start = f.window_start
  AND d.email IS NOT DISTINCT FROM f.email
  AND d.metastore_id IS NOT DISTINCT FROM f.metastore_id
-"""
+""")
 
-DENIED_ACCESS_SESSIONS_SQL = f"""
+DENIED_ACCESS_SESSIONS_SQL = last_entry_lookups(f"""
 WITH denied AS ({_DENIED_ROWS_SQL}),
 marked AS (
   SELECT email, metastore_id, event_time,
@@ -129,7 +130,7 @@ SELECT min(event_time) AS burst_start, max(event_time) + INTERVAL 10 MINUTE AS b
 FROM numbered
 GROUP BY email, metastore_id, burst
 HAVING count(*) > 15
-"""
+""")
 
 _DESTRUCTIVE_ROWS_SQL = """
   SELECT event_date, user_identity.email AS email,
@@ -141,22 +142,22 @@ _DESTRUCTIVE_ROWS_SQL = """
     AND (contains(lower(action_name), 'delete') OR contains(lower(action_name), 'trash'))
 """
 
-DESTRUCTIVE_ACTIVITY_SQL = f"""
+DESTRUCTIVE_ACTIVITY_SQL = last_entry_lookups(f"""
 WITH destructive AS ({_DESTRUCTIVE_ROWS_SQL})
 SELECT event_date, email, workspace_id, service_name, action_name,
        count(*) AS num_destructive_activities
 FROM destructive
 GROUP BY event_date, email, workspace_id, service_name, action_name
 ORDER BY event_date DESC
-"""
+""")
 
-DESTRUCTIVE_BY_WORKSPACE_SQL = f"""
+DESTRUCTIVE_BY_WORKSPACE_SQL = last_entry_lookups(f"""
 WITH destructive AS ({_DESTRUCTIVE_ROWS_SQL})
 SELECT workspace_id, service_name, count(*) AS events, count(DISTINCT email) AS actors,
        count(DISTINCT event_date) AS days, max(event_date) AS last_date
 FROM destructive
 GROUP BY workspace_id, service_name
-"""
+""")
 
 _CONFIG_EDITS_SQL = """
 SELECT event_time AT TIME ZONE 'UTC' AS event_time, user_identity.email AS email,
@@ -170,17 +171,17 @@ GROUP BY ALL
 ORDER BY event_time DESC
 """
 
-CONFIG_CHANGES_SQL = _CONFIG_EDITS_SQL.format(
+CONFIG_CHANGES_SQL = last_entry_lookups(_CONFIG_EDITS_SQL.format(
     bound="AND event_time AT TIME ZONE 'UTC' >= TIMESTAMP '2024-11-30 00:30:00'"
-)
+))
 
-CONFIG_CHANGE_HISTORY_SQL = _CONFIG_EDITS_SQL.format(bound="")
+CONFIG_CHANGE_HISTORY_SQL = last_entry_lookups(_CONFIG_EDITS_SQL.format(bound=""))
 
-RUN_DETECTIONS_SQL = f"""
+RUN_DETECTIONS_SQL = last_entry_lookups(f"""
 SELECT 1 AS number, 'repeated_unauthorized_uc_data_requests' AS name, count(*) AS findings
 FROM ({DENIED_ACCESS_BURSTS_SQL})
 UNION ALL
 SELECT 2, 'destructive_activities_last_90_days', count(*) FROM ({DESTRUCTIVE_ACTIVITY_SQL})
 UNION ALL
 SELECT 3, 'changes_to_workspace_configuration', count(*) FROM ({CONFIG_CHANGES_SQL})
-"""
+""")

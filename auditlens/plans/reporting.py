@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import search as srch
 from auditlens.operators import summaries as summ
+from auditlens.plans.reference_sql import last_entry_lookups
 from auditlens.plans.tables import audit_log, audit_log_normalised, raw
 
 # Default search: the robot account's catalog requests since November.
@@ -81,7 +82,7 @@ WHERE user_identity.email = 'dataops.robot@lakecorp.example'
   AND event_time > TIMESTAMPTZ '2024-11-01 00:00:00+00:00'
 """
 
-ACTOR_TIMELINE_SQL = f"""
+ACTOR_TIMELINE_SQL = last_entry_lookups(f"""
 SELECT event_id, {_UTC} AS event_time, CAST(workspace_id AS VARCHAR) AS workspace_id,
        source_ip_address, service_name, action_name,
        response.status_code AS status_code, response.error_message AS error_message,
@@ -90,7 +91,7 @@ FROM audit_log
 WHERE user_identity.email = 'dataops.robot@lakecorp.example'
   AND {_UTC} > TIMESTAMP '2024-11-24 00:00:00'
 ORDER BY event_time DESC
-"""
+""")
 
 TOP_ACTORS_SQL = """
 WITH counts AS (
@@ -110,7 +111,7 @@ SELECT service_name, action_name, count(response.status_code) AS events,
 FROM audit_log GROUP BY 1, 2
 """
 
-WORKSPACE_ACTIVITY_SUMMARY_SQL = f"""
+WORKSPACE_ACTIVITY_SUMMARY_SQL = last_entry_lookups(f"""
 SELECT coalesce(request_params['workspace_id'], CAST(workspace_id AS VARCHAR)) AS workspace_id,
        count(*) AS events, count(DISTINCT user_identity.email) AS actors,
        count(*) FILTER (WHERE {_DENIED_SQL}) AS denied,
@@ -118,7 +119,7 @@ SELECT coalesce(request_params['workspace_id'], CAST(workspace_id AS VARCHAR)) A
        count(*) FILTER (WHERE action_name = 'workspaceConfEdit') AS config_edits,
        min({_UTC}) AS first_seen, max({_UTC}) AS last_seen
 FROM audit_log GROUP BY 1
-"""
+""")
 
 ACTOR_FIRST_LAST_SEEN_SQL = f"""
 SELECT user_identity.email AS email, count(*) AS events,
@@ -158,11 +159,11 @@ SELECT event_date, user_identity.email AS email, CAST(workspace_id AS VARCHAR) A
 FROM audit_log GROUP BY 1, 2, 3
 """
 
-SECURABLE_DENIALS_SQL = f"""
+SECURABLE_DENIALS_SQL = last_entry_lookups(f"""
 SELECT {_SECURABLE_SQL} AS securable, count(*) AS denials,
        count(DISTINCT user_identity.email) AS actors,
        min({_UTC}) AS first_denied, max({_UTC}) AS last_denied
 FROM audit_log
 WHERE {_DENIED_SQL} AND {_SECURABLE_SQL} IS NOT NULL
 GROUP BY 1
-"""
+""")

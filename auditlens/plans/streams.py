@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlens.plans.reference_sql import last_entry_lookups
 from auditlens.plans.tables import raw
 from auditlens.session import new_work_dir
 from auditlens.sinks.landing import land_deduplicated
@@ -83,7 +84,7 @@ def stream_search_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, over a view named audit_log) stating what each
 # stream's result is once all input is consumed; tests compare the jobs with it.
 
-STREAM_DENIED_ACCESS_BURSTS_SQL = """
+STREAM_DENIED_ACCESS_BURSTS_SQL = last_entry_lookups("""
 WITH denied AS (
   SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
          user_identity.email AS email,
@@ -109,9 +110,9 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, email, metast
 FROM denied
 GROUP BY window_start, email, metastore_id
 HAVING count(*) > 15
-"""
+""")
 
-STREAM_DESTRUCTIVE_ACTIVITY_SQL = """
+STREAM_DESTRUCTIVE_ACTIVITY_SQL = last_entry_lookups("""
 SELECT event_date, user_identity.email AS email,
        coalesce(request_params['workspace_id'], workspace_id) AS workspace_id,
        service_name, action_name, count(*) AS num_destructive_activities
@@ -119,9 +120,9 @@ FROM audit_log
 WHERE user_identity.email IS NOT NULL AND user_identity.email <> 'System-User'
   AND (contains(lower(action_name), 'delete') OR contains(lower(action_name), 'trash'))
 GROUP BY ALL
-"""
+""")
 
-STREAM_CONFIG_CHANGES_SQL = """
+STREAM_CONFIG_CHANGES_SQL = last_entry_lookups("""
 SELECT event_time AT TIME ZONE 'UTC' AS event_time, user_identity.email AS email, workspace_id,
        request_params['workspaceConfKeys'] AS "workspaceConfKeys",
        request_params['workspaceConfValues'] AS "workspaceConfValues",
@@ -129,7 +130,7 @@ SELECT event_time AT TIME ZONE 'UTC' AS event_time, user_identity.email AS email
 FROM audit_log
 WHERE action_name = 'workspaceConfEdit'
 GROUP BY ALL
-"""
+""")
 
 STREAM_HOURLY_SERVICE_COUNTS_SQL = """
 SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from auditlens.functions.params import request_param
 from auditlens.functions.time import utc_wall_time
 from auditlens.operators import detections as det
 from auditlens.operators.summaries import workspace_activity_summary
@@ -16,9 +17,7 @@ def _variants(log):
     keys = ["metastore_id", "workspace_id", "table_full_name", "volume_full_name", "name", "url", "table_url",
             "table_id", "volume_id", "workspaceConfKeys", "workspaceConfValues"]
     as_text = log.withColumn("request_params", F.to_json("request_params"))
-    as_struct = log.withColumn(
-        "request_params", F.struct(*(F.try_element_at("request_params", F.lit(k)).alias(k) for k in keys))
-    )
+    as_struct = log.withColumn("request_params", F.struct(*(request_param(k).alias(k) for k in keys)))
     numeric = log.withColumn("workspace_id", F.col("workspace_id").cast("bigint"))
     zoneless = log.withColumn("event_time", utc_wall_time(F.col("event_time"), log.schema["event_time"].dataType))
     return {"text": as_text, "struct": as_struct, "numeric": numeric, "zoneless": zoneless, "spread": log.repartition(7)}
@@ -35,8 +34,8 @@ def _results(df):
 
 
 def test_feed_encodings_give_the_same_findings(spark, sf001):
-    # Some rows hold a request parameter twice; every encoding keeps the first
-    # value, as map lookups do, so those rows are compared too.
+    # Some rows hold a request parameter twice; every encoding keeps the last
+    # entry as the value, so those rows are compared too.
     log = raw(spark, sf001, "audit_log")
     expected = _results(log)
     assert expected["bursts"] and expected["destructive"] and expected["config"]
