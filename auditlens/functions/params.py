@@ -45,6 +45,18 @@ def request_param(key: str, params: str = "request_params") -> Column:
     return F.when(from_end > 0, F.try_element_at(F.map_values(m), index))
 
 
+def last_entries(m: Column) -> Column:
+    """A map with each key once, holding the key's last entry; other maps unchanged."""
+    keys = F.array_distinct(F.map_keys(m))
+    values = F.transform(
+        keys,
+        lambda k: F.try_element_at(
+            F.map_values(m), (F.size(m) - F.array_position(F.reverse(F.map_keys(m)), k) + 1).cast("int")
+        ),
+    )
+    return F.when(F.size(keys) < F.size(m), F.map_from_arrays(keys, values)).otherwise(m)
+
+
 def effective_workspace(params: str = "request_params", column: str = "workspace_id") -> Column:
     """The request's own workspace_id when present (``''`` included), else the event's."""
     return F.coalesce(request_param("workspace_id", params), F.col(column).cast("string"))

@@ -5,7 +5,8 @@ The rules, applied recursively by type:
 * NULL is ``<nil>``;
 * a struct is its fields in schema order as ``name: value`` joined by ``, ``;
 * a map is its entries sorted by key as ``key: value`` joined by ``, ``
-  (an empty map is empty text);
+  (an empty map is empty text); a key stored more than once shows its last
+  entry;
 * a timestamp, zoned or not, is its UTC wall time as ``yyyy-MM-dd HH:mm:ss``
   with the fraction of a second, without trailing zeros, only when non-zero;
 * anything else is Spark's plain text of the value.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType, TimestampNTZType, TimestampType
 
+from auditlens.functions.params import last_entries
 from auditlens.functions.time import utc_wall_time
 
 NIL = "<nil>"
@@ -34,7 +36,7 @@ def _text(col: Column, dtype: DataType) -> Column:
         ]
         return F.when(col.isNull(), F.lit(None)).otherwise(F.concat_ws(", ", *parts))
     if isinstance(dtype, MapType):
-        entries = F.array_sort(F.map_entries(col))
+        entries = F.array_sort(F.map_entries(last_entries(col)))
         rendered = F.transform(
             entries,
             lambda e: F.concat(

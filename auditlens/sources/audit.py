@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType
 
+from auditlens.functions.params import last_entries
 from auditlens.functions.time import utc_instant, utc_wall_time
 
 AUDIT_COLUMNS = (
@@ -63,19 +64,22 @@ def params_as_map(col: Column, dtype: DataType) -> Column:
     JSON text is parsed by its top-level keys; strings stay bare, JSON null
     becomes a NULL value, and nested values keep their JSON text.  Text that is
     not a JSON object gives NULL.  A struct goes through JSON with its NULL
-    fields kept, so it yields the same map as the equivalent text.
+    fields kept, so it yields the same map as the equivalent text.  A key given
+    more than once keeps its last entry, as in a JSON object.
     """
     if isinstance(dtype, MapType):
         if isinstance(dtype.keyType, StringType) and isinstance(dtype.valueType, StringType):
-            return col
-        return F.map_from_arrays(
-            F.transform(F.map_keys(col), lambda k: k.cast("string")),
-            F.transform(F.map_values(col), lambda v: v.cast("string")),
+            return last_entries(col)
+        return last_entries(
+            F.map_from_arrays(
+                F.transform(F.map_keys(col), lambda k: k.cast("string")),
+                F.transform(F.map_values(col), lambda v: v.cast("string")),
+            )
         )
     if isinstance(dtype, StringType):
-        return F.from_json(col, PARAMS_TYPE)
+        return last_entries(F.from_json(col, PARAMS_TYPE))
     if isinstance(dtype, StructType):
-        return F.from_json(F.to_json(col, {"ignoreNullFields": "false"}), PARAMS_TYPE)
+        return last_entries(F.from_json(F.to_json(col, {"ignoreNullFields": "false"}), PARAMS_TYPE))
     raise TypeError(f"unsupported request_params type: {dtype.simpleString()}")
 
 

@@ -107,3 +107,22 @@ def test_detection_export_needs_one_detection(spark, sf001):
         export_detection_csv(spark, sf001, 0, _fresh("csv"))
     back = export_detection_csv(spark, sf001, 3, _fresh("csv"))
     assert back.columns == ["event_time", "email", "workspace_id", "workspaceConfKeys", "workspaceConfValues", "total"]
+
+
+def test_a_repeated_map_key_reads_and_renders_its_last_entry(spark):
+    from auditlens.functions.params import last_entries, request_param
+    from auditlens.sinks.render import cell_text
+
+    text = spark.createDataFrame([('{"k": "a", "j": null, "k": "b"}',)], "t string")
+    maps = text.select(F.from_json("t", "map<string,string>").alias("request_params"))
+    dtype = maps.schema["request_params"].dataType
+    row = maps.select(
+        request_param("k").alias("k"),
+        request_param("j").alias("j"),
+        request_param("missing").alias("missing"),
+        last_entries(F.col("request_params")).alias("clean"),
+        cell_text(F.col("request_params"), dtype).alias("text"),
+    ).first()
+    assert (row.k, row.j, row.missing) == ("b", None, None)
+    assert row.clean == {"k": "b", "j": None}
+    assert row.text == "j: <nil>, k: b"
