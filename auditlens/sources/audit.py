@@ -58,28 +58,31 @@ STRUCT_FIELDS = {
 PARAMS_TYPE = "map<string,string>"
 
 
-def params_as_map(col: Column, dtype: DataType) -> Column:
+def params_as_map(col: Column, dtype: DataType, collapse_repeats: bool = True) -> Column:
     """Request parameters of any encoding as ``map<string,string>``.
 
     JSON text is parsed by its top-level keys; strings stay bare, JSON null
     becomes a NULL value, and nested values keep their JSON text.  Text that is
     not a JSON object gives NULL.  A struct goes through JSON with its NULL
-    fields kept, so it yields the same map as the equivalent text.  A key given
-    more than once keeps its last entry, as in a JSON object.
+    fields kept, so it yields the same map as the equivalent text.  With
+    ``collapse_repeats``, a key given more than once keeps only its last entry,
+    as in a JSON object; lookups (``request_param``) read the last entry
+    either way, so jobs that only look keys up can skip the rewrite.
     """
+    finish = last_entries if collapse_repeats else (lambda c: c)
     if isinstance(dtype, MapType):
         if isinstance(dtype.keyType, StringType) and isinstance(dtype.valueType, StringType):
-            return last_entries(col)
-        return last_entries(
+            return finish(col)
+        return finish(
             F.map_from_arrays(
                 F.transform(F.map_keys(col), lambda k: k.cast("string")),
                 F.transform(F.map_values(col), lambda v: v.cast("string")),
             )
         )
     if isinstance(dtype, StringType):
-        return last_entries(F.from_json(col, PARAMS_TYPE))
+        return finish(F.from_json(col, PARAMS_TYPE))
     if isinstance(dtype, StructType):
-        return last_entries(F.from_json(F.to_json(col, {"ignoreNullFields": "false"}), PARAMS_TYPE))
+        return finish(F.from_json(F.to_json(col, {"ignoreNullFields": "false"}), PARAMS_TYPE))
     raise TypeError(f"unsupported request_params type: {dtype.simpleString()}")
 
 
@@ -102,12 +105,13 @@ def _conform_struct(name: str, dtype: DataType) -> Column:
     return F.when(F.col(name).isNull(), F.lit(None)).otherwise(F.struct(*parts))
 
 
-def conform(df: DataFrame, time: str = "keep") -> DataFrame:
+def conform(df: DataFrame, time: str = "keep", collapse_repeats: bool = True) -> DataFrame:
     """Rewrite the columns whose encoding varies between feeds, in place.
 
     ``time`` chooses the form of ``event_time``: ``"keep"`` leaves it as
     stored, ``"wall"`` gives its UTC wall time (``timestamp_ntz``) and
-    ``"instant"`` a zoned timestamp.
+    ``"instant"`` a zoned timestamp.  ``collapse_repeats`` keeps one entry per
+    request-parameter key (see ``params_as_map``).
     """
     columns = []
     for field in df.schema.fields:
@@ -116,7 +120,10 @@ def conform(df: DataFrame, time: str = "keep") -> DataFrame:
         if name == "workspace_id" and not isinstance(dtype, StringType):
             col = col.cast("string")
         elif name == "request_params":
-            col = params_as_map(col, dtype)
+            if isinstance(dtype, MapType) and dtype.simpleString() == "map<string,string>" and not collapse_repeats:
+                columns.append(col)
+                continue
+            col = params_as_map(col, dtype, collapse_repeats)
         elif name in STRUCT_FIELDS:
             col = _conform_struct(name, dtype)
         elif name == "event_time" and time == "wall":
@@ -137,8 +144,11 @@ def _paths(paths: str | Iterable[str]) -> list[str]:
 
 
 def load_audit_log(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Every file of the audit log in the stored form; time filters push down."""
-    return conform(spark.read.parquet(*_paths(paths)), time="keep")
+    """Every file of the audit log in the stored form; time filters push down.
+
+    Request parameters keep any repeated keys, since lookups read the last entry.
+    """
+    return conform(spark.read.parquet(*_paths(paths)), time="keep", collapse_repeats=False)
 
 
 def read_audit_log(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
