@@ -9,8 +9,11 @@ checkpoint folder so that later jobs agree.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +43,25 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/auditlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: weakref.WeakSet = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Work that runs in executor-side Python must import its module there. The package
+    is zipped once per Spark context and distributed with ``addPyFile``, so it need not
+    be installed on the cluster.
+    """
+    context = spark.sparkContext
+    if context in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="auditlens-py-"))
+    archive = shutil.make_archive(
+        os.path.join(folder, "auditlens"), "zip", root_dir=os.path.dirname(package), base_dir=os.path.basename(package)
+    )
+    context.addPyFile(archive)
+    _SHIPPED.add(context)

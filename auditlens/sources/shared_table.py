@@ -30,15 +30,14 @@ import datetime as _dt
 import importlib
 import io
 import json
-import os
-import shutil
-import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from auditlens.session import ship_package
+
 SOURCE_NAME = "auditlens_share"
 
 
@@ -245,29 +244,6 @@ class SharedTableSource(DataSource):
         return SharedTableReader(options, schema)
 
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark) -> None:
-    """Make this package importable by the executors' Python workers.
-
-    The data source's reader runs in executor-side Python, which must import
-    this module.  Where the package is not installed on the cluster, it is
-    zipped once per Spark context on the driver and distributed with
-    ``addPyFile``.
-    """
-    context = spark.sparkContext
-    if id(context) in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="auditlens-py-")
-    archive = shutil.make_archive(
-        os.path.join(folder, "auditlens"), "zip", root_dir=os.path.dirname(package), base_dir=os.path.basename(package)
-    )
-    context.addPyFile(archive)
-    _SHIPPED.add(id(context))
-
-
 def register_source(spark, ship: bool = True) -> None:
     """Register the ``auditlens_share`` data source with the session, shipping the package first."""
     if ship:
