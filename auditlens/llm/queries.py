@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import license_scan, packing, quality_rules, sharding, token_counts
+from auditlens.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    token_counts,
+)
 from auditlens.llm.columns import text_of
 from auditlens.plans.tables import raw
 
@@ -51,3 +62,37 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(raw(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return line_dedup.remove_boilerplate(raw(spark, data_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item's passage, and where."""
+    return decontamination.find_leaks(raw(spark, data_dir, "documents"), raw(spark, data_dir, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether training could have seen it."""
+    docs = raw(spark, data_dir, "documents")
+    weights = quality_classifier.train(docs, raw(spark, data_dir, "labels"), "quality")
+    return quality_classifier.score(docs, weights).select(
+        "doc_id",
+        quality_classifier.held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier document already holds, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(raw(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def grouped_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    groups = near_dedup.near_duplicates(raw(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -20,7 +20,7 @@ SLICE_BYTES = 2 << 20
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
+_WORD_STEPS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,17 +81,18 @@ class Words:
         np.cumsum(_byte_values(lower, seed)[self.data] * up[: len(self.data)], out=sums[1:])
         return mix((sums[self.end] - sums[self.start]) * down[self.start])
 
-    def windows(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, hashes: np.ndarray, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Hash every run of ``length`` words inside one text.
 
-        Returns the hashes and the index of each run's first word.
+        Returns the hashes and the index of each run's first word. Seeds 0 and 1 give
+        independent hashes.
         """
         n = len(hashes) - length + 1
         if n <= 0:
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         total = hashes[:n].copy()
         for k in range(1, length):
-            total *= _WORD_STEP
+            total *= _WORD_STEPS[seed]
             total += hashes[k : k + n]
         last = np.repeat(self.first[1:], self.counts())[:n]
         at = np.flatnonzero(np.arange(length, n + length) <= last)
