@@ -11,8 +11,9 @@ links connect.
 3. Each class is compared with the least class of each of its keys, so the number of
    comparisons is at most that of keys. Register likelihoods drop clear misses, and the
    full sets decide.
-4. Where a key's classes are still in different groups, all registers of those classes are
-   compared block by block inside the tasks, and only likely links go on to the full sets.
+4. Where a key's classes are still in different groups, the registers of those classes are
+   compared block by block inside the tasks, and the full sets decide likely links there.
+   Only links that join two groups leave a task.
 
 Classes, keys, links and groups stay in Spark, written to the session's shared folder
 between steps.
@@ -43,7 +44,8 @@ BANDS, BAND_ROWS = 32, 4
 REGISTERS = 512
 #: Likeliest similarity below which a pair is dropped unseen: four standard errors under the threshold.
 LEAST_ESTIMATE = SIMILARITY_PERCENT / 100 - 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
-BLOCK = 1024
+#: Classes, and shingles of all of them, that one block of a key holds at most on average.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
 
 _HASH_BITS = np.uint64(48)
 _MOST_ROWS = 1 << 16
@@ -136,37 +138,47 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         linked = np.zeros(batch.num_rows, dtype=bool)
         sets = batch.column("shingles_a"), batch.column("shingles_b")
         for i in np.flatnonzero(likely).tolist():
-            common = len(np.intersect1d(*(_unpack(s[i].as_py()) for s in sets), assume_unique=True))
-            linked[i] = 100 * common >= SIMILARITY_PERCENT * (size_a[i] + size_b[i] - common)
+            linked[i] = _linked(*(_unpack(s[i].as_py()) for s in sets))
         yield pa.RecordBatch.from_arrays([batch.column(n).filter(pa.array(linked)) for n in ("a", "b")], ["a", "b"])
 
 
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(a) + len(b) - common)
+
+
 def _across_groups(table: pa.Table) -> pa.Table:
-    """Likely links between a key's classes that are in different groups."""
+    """Links that join a key's groups; classes that a link has joined are not compared again."""
     order = table.sort_by("class")
     class_, group, center, block, size = (order[n].to_numpy() for n in ("class", "component", "center", "own_block", "size"))
+    group = group.copy()
     values = np.frombuffer(b"".join(order["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    sets = [_unpack(s) for s in order["shingles"].to_pylist()]
     low, high = order["low_block"][0].as_py(), order["high_block"][0].as_py()
     band = order["band"][0].as_py()
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = []
     for i in range(len(class_) - 1):
         others = np.arange(i + 1, len(class_))
         wanted = (group[others] != group[i]) & (class_[i] != center[i])
         if low != high:
             wanted &= block[others] != block[i]
         others = others[wanted]
+        if not len(others):
+            continue
         equal = values[others] == values[i]
         # A pair that shares an earlier key is compared there.
-        earlier = equal[:, : band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(2).any(1) if band else np.zeros(len(others), bool)
+        earlier = equal[:, : band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(2).any(1)
         same = equal.sum(1)
         near = ~earlier & (same >= (LEAST_ESTIMATE - 0.05) * REGISTERS)
         others, same = others[near], same[near]
         above = (values[i] > values[others]).sum(1)
         likely = set_sketch.similarity(above, REGISTERS - same - above, same, np.full(len(others), size[i]), size[others])
-        others = others[likely >= LEAST_ESTIMATE]
-        left.append(np.full(len(others), class_[i]))
-        right.append(class_[others])
-    return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+        for j in others[likely >= LEAST_ESTIMATE].tolist():
+            if group[i] != group[j] and _linked(sets[i], sets[j]):
+                found.append((class_[i], class_[j]))
+                group[group == group[j]] = group[i]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,23 +207,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "sets",
     )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        side = lambda s: full.select(*[F.col(c).alias(f"{c}_{s}") for c in full.columns]).withColumnRenamed(f"class_{s}", s)
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long")
-
+    side = lambda s: full.select(*[F.col(c).alias(f"{c}_{s}") for c in full.columns]).withColumnRenamed(f"class_{s}", s)
     to_centers = members.where("class != center").select(F.col("center").alias("a"), F.col("class").alias("b")).distinct()
-    links = written(confirmed(to_centers), "links")
+    links = written(
+        to_centers.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long"), "links"
+    )
     groups = written(components(links), "groups")
 
     placed = members.join(groups, members["class"] == groups["node"], "left").select(
         "bucket", "band", "center", "class", F.coalesce("component", "class").alias("component")
     )
-    # Where a key has several groups, and how many classes.
+    # Keys that still have several groups, and how many blocks their classes fill.
     open_keys = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("classes"))
+        placed.join(full.select("class", "size"), "class")
+        .groupBy("bucket")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.count(F.lit(1)).alias("classes"),
+            F.sum("size").alias("shingles"),
+        )
         .where("low != high AND classes > 2")
-        .select("bucket", F.ceil(F.col("classes") / BLOCK).cast("int").alias("blocks"))
+        .select("bucket", F.ceil(F.greatest(F.col("classes") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     in_blocks = (
@@ -220,11 +237,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("own_block", "with_block"), "high_block": F.greatest("own_block", "with_block")})
         .drop("with_block", "blocks")
-        .join(full.select("class", "size", "registers"), "class")
+        .join(full, "class")
     )
-    across = in_blocks.groupBy("bucket", "low_block", "high_block").applyInArrow(_across_groups, "a long, b long").distinct()
-    every = links.unionByName(confirmed(written(across, "across")))
-    final = components(every)
+    across = in_blocks.groupBy("bucket", "low_block", "high_block").applyInArrow(_across_groups, "a long, b long")
+    final = components(links.unionByName(across))
 
     # Keys of one group, least first: summed up per class before groups meet.
     by_class = sets.where("size > 0").groupBy("class").agg(F.min("key").alias("key"))
