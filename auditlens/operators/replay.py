@@ -151,7 +151,7 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
         "action_name",
         "source_ip_address",
         micros.alias("t"),
-    ).where(F.col("t").isNotNull())
+    )
     day = floor_div(F.col("t"), MICROS_PER_DAY)
 
     # The (mask, key values) combinations some command asks for; summary rows

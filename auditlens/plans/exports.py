@@ -8,7 +8,7 @@ from auditlens.operators.detections import detection_results, select_detections
 from auditlens.operators.search import search
 from auditlens.plans.tables import audit_log, raw
 from auditlens.session import new_work_dir
-from auditlens.sinks.files import export_csv, read_csv_export, read_report, write_report
+from auditlens.sinks.files import export_csv, read_csv_export, report_blocks, write_report
 
 MONITOR_AS_OF = "2024-12-01 00:30:00"
 
@@ -24,7 +24,7 @@ def search_record_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = search(raw(spark, data_dir, "audit_log"), action="workspaceConfEdit")
     path = new_work_dir(spark, "search-report")
     write_report(found, path)
-    return read_report(spark, path)
+    return report_blocks(found)
 
 
 def export_detection_csv(spark: SparkSession, data_dir: str, selection: int, path: str) -> DataFrame:

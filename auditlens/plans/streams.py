@@ -1,8 +1,9 @@
 """Jobs that run the streaming pipelines over the tables read as streams of files.
 
-Each job starts its stream in a fresh folder under the shared checkpoint
-folder, processes every file available now, and returns the result as it
-stands once the input is consumed.
+Each job processes every file available now and returns the result as it stands
+once the input is consumed. Its progress and output lie in the folder ``work``: a
+job started again with the same folder resumes where the last run ended. Without
+one, it starts afresh in a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,31 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.plans.reference_sql import last_entry_lookups
-from auditlens.plans.tables import raw
+from auditlens.plans.tables import raw, table_path
 from auditlens.session import new_work_dir
-from auditlens.sinks.landing import land_deduplicated
+from auditlens.sinks.landing import append_new_events
 from auditlens.streaming import summaries
 from auditlens.streaming.alerts import stream_search_alerts
 from auditlens.streaming.landing import read_landed_table, stream_land, stream_upsert
 from auditlens.streaming.sources import file_stream
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of files.
+
+    Spark streams a single file only when a pattern names it, so the last letter is one.
+    """
+    path = table_path(data_dir, name)
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, "audit_log.parquet")
+    return _table_stream(spark, data_dir, "audit_log")
 
 
-def stream_land_audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-land")
+def stream_land_audit_log_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-land")
     stream_land(_log_stream(spark, data_dir), f"{work}/audit", f"{work}/checkpoint")
     return read_landed_table(spark, f"{work}/audit", raw(spark, data_dir, "audit_log").schema)
 
 
-def stream_upsert_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-upsert")
+def stream_upsert_increment_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-upsert")
     log = raw(spark, data_dir, "audit_log")
-    land_deduplicated(log, f"{work}/audit")
+    append_new_events(spark, f"{work}/audit", log)
     stream_upsert(
-        file_stream(spark, data_dir, "audit_increment.parquet"),
+        _table_stream(spark, data_dir, "audit_increment"),
         f"{work}/audit",
         f"{work}/quarantine",
         f"{work}/checkpoint",
@@ -43,34 +53,35 @@ def stream_upsert_increment_job(spark: SparkSession, data_dir: str) -> DataFrame
     return read_landed_table(spark, f"{work}/audit", log.schema)
 
 
-def _run_streamed_summary(spark: SparkSession, data_dir: str, summary, parts: list[str]) -> DataFrame:
-    root = new_work_dir(spark, f"stream-{summary.name}")
-    summaries.run_summary(_log_stream(spark, data_dir), summary, root)
-    return summaries.read_summary(spark, summary, root, parts)
+def _run_streamed_summary(spark: SparkSession, data_dir: str, work: str | None, summary) -> DataFrame:
+    root = work or new_work_dir(spark, f"stream-{summary.name}")
+    log = _log_stream(spark, data_dir)
+    summaries.run_summary(log, summary, root)
+    return summaries.read_summary(spark, summary, root, log.schema)
 
 
-def stream_denied_access_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_streamed_summary(spark, data_dir, summaries.DENIED_BURSTS, ["counts"])
+def stream_denied_access_bursts_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, work, summaries.DENIED_BURSTS)
 
 
-def stream_destructive_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_streamed_summary(spark, data_dir, summaries.DESTRUCTIVE, ["counts"])
+def stream_destructive_activity_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, work, summaries.DESTRUCTIVE)
 
 
-def stream_config_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_streamed_summary(spark, data_dir, summaries.CONFIG_CHANGES, ["counts"])
+def stream_config_changes_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, work, summaries.CONFIG_CHANGES)
 
 
-def stream_hourly_service_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_streamed_summary(spark, data_dir, summaries.HOURLY_SERVICE_COUNTS, ["counts", "actors"])
+def stream_hourly_service_counts_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, work, summaries.HOURLY_SERVICE_COUNTS)
 
 
-def stream_actor_first_last_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_streamed_summary(spark, data_dir, summaries.ACTOR_PROFILES, ["counts", "workspaces", "addresses"])
+def stream_actor_first_last_seen_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return _run_streamed_summary(spark, data_dir, work, summaries.ACTOR_PROFILES)
 
 
-def stream_search_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "stream-alerts")
+def stream_search_alerts_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    work = work or new_work_dir(spark, "stream-alerts")
     stream_search_alerts(
         _log_stream(spark, data_dir),
         f"{work}/alerts",

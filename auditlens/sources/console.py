@@ -113,7 +113,7 @@ def parse_console_commands(df: DataFrame, line: str = "line", key: str = "comman
     )
 
     run_text = F.col("_run")
-    run_ok = F.coalesce(run_text.rlike(r"^[+-]?[0-9]{1,9}$") & run_text.cast("int").between(0, MAX_RUN), F.lit(False))
+    run_ok = F.coalesce(run_text.rlike(r"^[+-]?0*[0-9]{1,9}$") & run_text.try_cast("int").between(0, MAX_RUN), F.lit(False))
     any_filter = None
     for name in SEARCH_FILTER_FLAGS:
         term = F.coalesce(F.col(f"_{name}") != "", F.lit(False))

@@ -156,7 +156,6 @@ class SharedTableReader(DataSourceReader):
         ]
 
     def read(self, partition: FilePartition) -> Iterator:
-        import pyarrow as pa
         import pyarrow.parquet as pq
 
         if partition is None:
@@ -166,12 +165,12 @@ class SharedTableReader(DataSourceReader):
         status, body = transport("GET", partition.url, None, None)
         if status // 100 != 2:
             raise SharingError(f"file download failed with status {status}")
-        table = pq.read_table(io.BytesIO(body))
-        for name, value in partition.partition_values:
-            if name in self.schema.fieldNames() and name not in table.column_names:
-                table = table.append_column(name, pa.array([value] * table.num_rows, pa.string()))
-        for batch in table.to_batches():
-            yield _conform_batch(batch, self.schema)
+        file = pq.ParquetFile(io.BytesIO(body))
+        wanted = [name for name in self.schema.fieldNames() if name in file.schema_arrow.names]
+        values = dict(partition.partition_values)
+        for group in range(file.num_row_groups):
+            for batch in file.iter_batches(row_groups=[group], columns=wanted):
+                yield _conform_batch(batch, self.schema, values)
 
 
 class HintingSharedTableReader(SharedTableReader):
@@ -186,17 +185,23 @@ class HintingSharedTableReader(SharedTableReader):
         yield from filters
 
 
-def _conform_batch(batch, schema: StructType):
-    """Cast partition values (text in the reply) to the table's types."""
+def _conform_batch(batch, schema: StructType, partition_values: dict):
+    """The table's columns in its types.
+
+    A column the file lacks has the reply's partition value, or else NULL: files
+    written before a column was added do not hold it.
+    """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
 
     arrays, names = [], []
     for field in schema.fields:
-        if field.name not in batch.schema.names:
-            continue
-        column = batch.column(batch.schema.get_field_index(field.name))
         target = to_arrow_type(field.dataType)
+        if field.name in batch.schema.names:
+            column = batch.column(batch.schema.get_field_index(field.name))
+        else:
+            value = partition_values.get(field.name)
+            column = pa.nulls(batch.num_rows, target) if value is None else pa.repeat(value, batch.num_rows)
         if column.type != target:
             column = column.cast(target)
         arrays.append(column)
@@ -216,8 +221,6 @@ def query_table(options: dict, hints: list[str]) -> tuple[str | None, list[dict]
     request = {}
     if hints:
         request["predicateHints"] = hints
-    if options.get("limit_hint"):
-        request["limitHint"] = int(options["limit_hint"])
     status, body = transport("POST", url, profile.token, json.dumps(request).encode("utf-8"))
     if status // 100 != 2:
         raise SharingError(f"table query failed with status {status}")

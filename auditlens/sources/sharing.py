@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from auditlens.functions.json import is_json_object
 from auditlens.functions.time import epoch_micros_of, wall_from_micros, wall_literal, utc_wall_time
 
 _FILE_LINE = (
@@ -29,11 +30,6 @@ _STATS = "struct<numRecords:string,minValues:map<string,string>,maxValues:map<st
 _PROFILE = "struct<shareCredentialsVersion:string,bearerToken:string,endpoint:string,expirationTime:string>"
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def utc_wall_from_text(text: Column) -> Column:
     """An ISO date-time read as UTC: with a zone or offset it is converted, without one it is UTC already."""
     zoned = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")

@@ -8,22 +8,24 @@ from pyspark.sql.types import StructType
 
 def file_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     pattern: str = "*.parquet",
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files appended to ``folder`` whose names match ``pattern``, as a stream.
+    """Parquet files appended to the folder ``path`` whose names match ``pattern``, as a stream.
+
+    ``path`` may also be a pattern that names one file.
 
     A stream needs its schema up front; when none is given it is read from the
     files present now.
     """
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(writer, checkpoint: str, trigger: dict | None = None):

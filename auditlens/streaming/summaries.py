@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditlens.functions.params import email
 from auditlens.functions.predicates import is_denied
@@ -44,6 +45,8 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
     """
     spark = stream.sparkSession
 
+    schemas = _part_schemas(spark, summary, stream.schema)
+
     def step(batch: DataFrame, batch_id: int) -> None:
         parts = summary.partial(batch)
         for part, frame in parts.items():
@@ -53,24 +56,35 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
             writer.parquet(f"{root}/{part}/batch={batch_id}")
         if summary.emit is not None:
             touched = {
-                part: spark.read.option("basePath", f"{root}/{part}/batch={batch_id}").parquet(
-                    f"{root}/{part}/batch={batch_id}"
-                )
-                for part in parts
+                part: spark.read.schema(schema)
+                .option("basePath", f"{root}/{part}/batch={batch_id}")
+                .parquet(f"{root}/{part}/batch={batch_id}")
+                for part, schema in schemas.items()
             }
-            current = _read_partials(spark, root, parts)
+            current = _read_partials(spark, root, schemas)
             summary.emit(current, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
     return run_to_end(stream.writeStream.foreachBatch(step), f"{root}/checkpoint", trigger)
 
 
-def _read_partials(spark: SparkSession, root: str, parts) -> dict[str, DataFrame]:
-    return {part: spark.read.option("basePath", f"{root}/{part}").parquet(f"{root}/{part}").drop("batch") for part in parts}
+def _part_schemas(spark: SparkSession, summary: StreamedSummary, rows: StructType) -> dict[str, StructType]:
+    """Each part's schema. Batches without a match leave no file to read it from."""
+    return {part: frame.schema for part, frame in summary.partial(spark.createDataFrame([], rows)).items()}
+
+
+def _read_partials(spark: SparkSession, root: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    return {
+        part: spark.read.schema(schema).option("basePath", f"{root}/{part}").parquet(f"{root}/{part}").select(*schema.names)
+        for part, schema in schemas.items()
+    }
 
 
-def read_summary(spark: SparkSession, summary: StreamedSummary, root: str, parts: list[str]) -> DataFrame:
-    """The current result of a streamed summary: the merge of all partials so far."""
-    return summary.merge(_read_partials(spark, root, parts))
+def read_summary(spark: SparkSession, summary: StreamedSummary, root: str, rows: StructType) -> DataFrame:
+    """The current result of a streamed summary: the merge of all partials so far.
+
+    ``rows`` is the schema of the streamed rows.
+    """
+    return summary.merge(_read_partials(spark, root, _part_schemas(spark, summary, rows)))
 
 
 # --- denied-access bursts, over the whole log ------------------------------------------

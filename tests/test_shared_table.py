@@ -84,3 +84,14 @@ def test_failures_do_not_reveal_credentials(spark, sf001, lines, expiry):
         reader.load().count()
     assert TOKEN not in str(caught.value) and "file://" not in str(caught.value)
     assert isinstance(caught.value, SharingError) or "SharingError" in str(caught.value)
+
+
+def test_an_older_file_without_a_column_reads_it_as_null(spark, sf001):
+    reader, query = _setup(spark, sf001)
+    path = os.path.join(query.split("/api/")[0], "part-0.parquet")
+    older = pq.read_table(path).drop_columns(["audit_level"])
+    pq.write_table(older, path, row_group_size=100)
+    df = reader.load()
+    expected = spark.read.parquet(os.path.join(sf001, "audit_log.parquet"))
+    assert df.count() == expected.count()
+    assert df.where("audit_level IS NULL").count() == older.num_rows

@@ -126,3 +126,9 @@ def test_a_repeated_map_key_reads_and_renders_its_last_entry(spark):
     assert (row.k, row.j, row.missing) == ("b", None, None)
     assert row.clean == {"k": "b", "j": None}
     assert row.text == "j: <nil>, k: b"
+
+
+def test_a_value_holding_the_closing_rule_still_gives_one_block(spark):
+    # A made-up value that looks like the end of a block.
+    df = frame(spark, [{"action_name": "a\n------\nb"}])
+    assert report_blocks(df).count() == 1

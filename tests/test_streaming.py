@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from auditlens.operators import detections as det
 from auditlens.operators.quality import dedupe_events
 from auditlens.operators.summaries import actor_first_last_seen, hourly_service_counts
+from auditlens.plans import streams
 from auditlens.plans.tables import raw
 from auditlens.streaming import summaries
 from auditlens.streaming.alerts import stream_search_alerts
@@ -70,16 +73,16 @@ def test_summaries_over_several_batches_equal_the_batch_answer(spark, sf001):
     schema = raw(spark, sf001, "audit_log").schema
     log = raw(spark, sf001, "audit_log")
     cases = [
-        (summaries.HOURLY_SERVICE_COUNTS, ["counts", "actors"], hourly_service_counts(log)),
-        (summaries.DESTRUCTIVE, ["counts"], det.destructive_activity(log, days=None)),
-        (summaries.CONFIG_CHANGES, ["counts"], det.config_change_history(log)),
-        (summaries.DENIED_BURSTS, ["counts"], det.denied_access_bursts(log, hours=None)),
-        (summaries.ACTOR_PROFILES, ["counts", "workspaces", "addresses"], actor_first_last_seen(log)),
+        (summaries.HOURLY_SERVICE_COUNTS, hourly_service_counts(log)),
+        (summaries.DESTRUCTIVE, det.destructive_activity(log, days=None)),
+        (summaries.CONFIG_CHANGES, det.config_change_history(log)),
+        (summaries.DENIED_BURSTS, det.denied_access_bursts(log, hours=None)),
+        (summaries.ACTOR_PROFILES, actor_first_last_seen(log)),
     ]
-    for summary, parts, expected in cases:
+    for summary, expected in cases:
         out = os.path.join(root, summary.name)
         summaries.run_summary(file_stream(spark, inbox, "audit_log-*.parquet", schema, max_files_per_trigger=1), summary, out)
-        got = summaries.read_summary(spark, summary, out, parts)
+        got = summaries.read_summary(spark, summary, out, schema)
         assert _rows(got.select(*expected.columns)) == _rows(expected), summary.name
         if summary.emit is not None:
             emitted = spark.read.parquet(os.path.join(out, "emitted")).drop("batch")
@@ -136,3 +139,44 @@ def test_streamed_upsert_after_a_restart_equals_the_batch_merge(spark, sf001):
     expected = merge_increment_job(spark, sf001)
     key = ["event_id", "event_time", "workspace_id", "action_name"]
     assert _rows(got.select(*key)) == _rows(expected.select(*key))
+
+
+STREAM_JOBS = [
+    streams.stream_denied_access_bursts_job,
+    streams.stream_hourly_service_counts_job,
+    streams.stream_search_alerts_job,
+    streams.stream_land_audit_log_job,
+]
+
+
+def _folder_table(sf001, rows=None, parts=3):
+    """A data folder whose audit log is a folder of several files."""
+    root = tempfile.mkdtemp(prefix="many-")
+    folder = os.path.join(root, "audit_log.parquet")
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(sf001, "audit_log.parquet"))
+    table = table if rows is None else table.filter(rows(table))
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_a_table_of_many_files_streams_like_one_file(spark, sf001, job):
+    key = lambda df: sorted(str(r) for r in df.drop("request_params").collect())
+    assert key(job(spark, _folder_table(sf001))) == key(job(spark, sf001))
+
+
+def test_batches_without_a_match_give_an_empty_summary(spark, sf001):
+    quiet = _folder_table(sf001, rows=lambda t: pc.equal(t["action_name"], "getTable"))
+    assert streams.stream_denied_access_bursts_job(spark, quiet).count() == 0
+
+
+def test_a_job_started_again_in_its_folder_resumes(spark, sf001):
+    data = _folder_table(sf001)
+    work = os.path.join(tempfile.mkdtemp(prefix="resume-"), "work")
+    first = _rows(streams.stream_hourly_service_counts_job(spark, data, work))
+    batches = sorted(os.listdir(os.path.join(work, "counts")))
+    assert _rows(streams.stream_hourly_service_counts_job(spark, data, work)) == first
+    assert sorted(os.listdir(os.path.join(work, "counts"))) == batches
