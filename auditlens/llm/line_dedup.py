@@ -6,6 +6,9 @@ a line that a third of all documents share costs no more than a rare one. Sketch
 decide clear cases. Lines whose estimate lies within the sketch's error of the
 threshold get an exact distinct count.
 
+Texts are split once; the hashes of their lines are written to the session's shared folder
+and serve all steps.
+
 Defined cases: a NULL text stays NULL and an empty one empty; a NULL site counts as a
 site of its own; repeated rows are cleaned alike; a text left with no line is kept as an
 empty text; an empty table gives an empty result. Lines of fewer than ``min_words`` words
@@ -18,9 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.llm.columns import WHITE_SPACE, white_space_words
+from auditlens.llm.stored import sent_if_small, stored
 
 MIN_SITES = 8
 MIN_WORDS = 5
+#: Boilerplate lines, 8 bytes each, that are sent to every task at most; a longer list is shuffled.
+SENT_LINES = 1_000_000
 SKETCH_LOG_SIZE = 10
 #: Relative error that a sketch of this size exceeds about once in a million lines.
 SKETCH_ERROR = 5 * 0.83 / (1 << SKETCH_LOG_SIZE) ** 0.5
@@ -63,12 +69,13 @@ def remove_boilerplate(
 ) -> DataFrame:
     """The rows as they are, their text without boilerplate lines, and ``removed_lines``."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    lines = docs.select(
+    hashed = docs.select(
         F.col(key).alias("key"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.explode(_candidates(F.col(text), min_words)).alias("line"),
+        _candidates(F.col(text).cast("string"), min_words).alias("lines"),
     )
-    found = boilerplate_lines(lines.select("line", "site"), min_sites)
+    lines = stored(hashed, "line-hashes").select("key", "site", F.explode("lines").alias("line"))
+    found = sent_if_small(stored(boilerplate_lines(lines.select("line", "site"), min_sites), "boilerplate"), SENT_LINES)
     # A document's list is no longer than its text.
     per_document = (
         lines.join(found, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("lines"))

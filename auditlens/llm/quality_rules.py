@@ -6,9 +6,10 @@ beta prior fitted to the hosts themselves, so that a host with few documents is
 not judged on chance. Documents of a host whose shrunk share exceeds
 ``max_host_rate`` are rejected together with those that fail on their own.
 
-Only Spark's built-in functions run. Text is never shuffled: hosts are counted
+Only Spark's built-in functions run. Hosts are counted
 with map-side partial sums, so one host holding most documents costs no more than
-many small ones, and the small table of host verdicts is joined back.
+many small ones. The rejected hosts are stored and joined back; up to ``SENT_HOSTS`` of them
+are sent to every task, and only a longer list makes the join shuffle.
 
 Defined cases: a NULL or empty text has no words and fails; a NULL host is a host
 of its own; repeated rows are judged and counted each; an empty table gives an
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.llm.columns import let, text_of, total, white_space_words
+from auditlens.llm.stored import sent_if_small, stored
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 MAX_HOST_RATE = 0.5
 SYMBOLS = "[#*$%&|<>]"
+SENT_HOSTS = 100_000
 #: Prior weight, in documents, where hosts differ by no more than chance.
 STRONGEST_PRIOR = 1e6
 
@@ -137,8 +140,9 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_ra
         F.col(host).isNull().alias("no_host"),
         rule_measures(text_of(text)).alias("measures"),
     ).select("row", F.struct("no_host", "host").alias("host"), "measures", fails_rules(F.col("measures")).alias("failed"))
-    rejected = host_rates(measured.select("host", "failed")).where(F.col("rate") > max_host_rate)
-    return measured.join(rejected.select("host", F.lit(True).alias("host_rejected")), "host", "left").select(
+    over = host_rates(measured.select("host", "failed")).where(F.col("rate") > max_host_rate)
+    rejected = stored(over.select("host", F.lit(True).alias("host_rejected")), "rejected-hosts")
+    return measured.join(sent_if_small(rejected, SENT_HOSTS), "host", "left").select(
         "row",
         "measures",
         F.col("failed").alias("base_failed"),
