@@ -255,6 +255,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the least key of their group, unchanged; rows without a key stay."""
+    """The documents with the least key of their group, unchanged.
+
+    Rows without a key stay, and so do all rows that share the kept key.
+    """
     others = near_duplicates(docs, key, text).where(F.col("component_id") != F.col(key)).select(F.col(key)).distinct()
     return docs.join(others, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
