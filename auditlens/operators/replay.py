@@ -8,17 +8,15 @@ joined to the summary:
   action, address) and a lower time bound.  The log is counted per
   (user, service, action, address, UTC day).  For each combination of set
   filters that the commands use (at most 16), the counts are re-keyed with the
-  unset columns blanked, so every command finds its matches with one equi-join
-  on (filters, key values).  Days after the command's date count whole; the
-  day of the date itself is counted per second from the rows of that day only.
-* **Monitors.**  A detection's finding count at time ``as_of`` is the number
-  of groups at or after a cutoff.  Groups are counted per hour (or day), and a
-  running total from the newest hour back, over the hours that occur, answers
-  "how many groups from hour h on" for every command by an equi-join on h;
-  only the partial hour at the cutoff is recounted from its rows.
-
-Either way the work grows with the log plus the commands, not with their
-product.
+  unset columns blanked.  Running totals from the latest day back, and from the
+  latest second back on the days that dates fall on, hold every answer.
+* **Monitors.**  Each group that a detection may report has one last moment at
+  which it still counts: a burst's 16th-latest event, an edit's time, the start
+  of a destructive action's date.  A cutoff's finding count is the number of
+  those moments at or after it, again a running total.
+
+Each distinct bound is looked up once, so the work grows with the log plus the
+commands, and no join pairs commands with rows, seconds or days.
 """
 
 from __future__ import annotations
@@ -100,6 +98,11 @@ def _search_specs(commands: DataFrame) -> DataFrame:
 
 
 _SOURCES = ("email", "service_name", "action_name", "source_ip_address")
+# Half seconds of a day: 2 * second, plus 1 for events past the whole second.
+_HALVES_PER_DAY = 2 * MICROS_PER_DAY // MICROS_PER_SECOND
+# Days standing for "no time" and, one before it, "no date asked for".
+_NO_TIME = -(1 << 40)
+_NO_DATE = _NO_TIME - 1
 
 
 def _rekey(rows: DataFrame, masks: list[int], extra: list[str]) -> DataFrame:
@@ -110,13 +113,11 @@ def _rekey(rows: DataFrame, masks: list[int], extra: list[str]) -> DataFrame:
     """
     mask = F.col("mask")
     with_mask = rows.select(F.explode(F.array(*(F.lit(m) for m in masks))).alias("mask"), *_SOURCES, *extra)
-    keep = F.lit(True)
-    keys = []
-    for (_, bit, key), src in zip(EQUALITY_FILTERS, _SOURCES):
-        used = mask.bitwiseAND(F.lit(bit)) != 0
-        keep = keep & (~used | F.col(src).isNotNull())
-        keys.append(F.when(used, F.col(src)).alias(key))
-    return with_mask.where(keep).select("mask", *keys, *extra)
+    keys = [
+        F.when(mask.bitwiseAND(F.lit(bit)) != 0, F.col(src)).otherwise(F.lit("")).alias(key)
+        for (_, bit, key), src in zip(EQUALITY_FILTERS, _SOURCES)
+    ]
+    return with_mask.select("mask", *keys, *extra).dropna(subset=_KEYS)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -125,12 +126,18 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[f"r_{k}"])
-        cond = term if cond is None else cond & term
-    return cond
+def _later_counts(counts: DataFrame, bounds: DataFrame, keys: list[str], at: str, name: str) -> DataFrame:
+    """For each distinct bound (``keys``, ``at``): the sum of ``counts.n`` with equal keys and a larger ``at``.
+
+    Bounds join the counts as points without a count, and one running total
+    from the end answers them all.
+    """
+    points = counts.select(*keys, at, "n", F.lit(False).alias("asked")).unionByName(
+        bounds.select(*keys, at, F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asked"))
+    )
+    points = points.groupBy(*keys, at).agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
+    later = F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc(at)).rowsBetween(Window.unboundedPreceding, -1))
+    return points.withColumn(name, later).where("asked").select(*keys, at, F.coalesce(name, F.lit(0)).alias(name))
 
 
 def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
@@ -139,77 +146,39 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
     ``commands`` is the output of ``parse_console_commands``.  Repeated log
     rows count each time; a command that matches nothing gets 0.
     """
-    specs = _checkpointed(_search_specs(commands))
+    half = floor_div(F.col("after"), MICROS_PER_SECOND) * 2
+    specs = _checkpointed(
+        _search_specs(commands)
+        .withColumns({"half": half, "day": F.coalesce(floor_div(half, _HALVES_PER_DAY), F.lit(_NO_DATE))})
+        .fillna("", _KEYS)
+    )
     masks = sorted(r[0] for r in specs.select("mask").distinct().collect())
     if not masks:
         return specs.select("command_id", F.lit(0).cast("bigint").alias("matched"), "export")
-    dtype = log.schema["event_time"].dataType
-    micros = epoch_micros(F.col("event_time"), dtype)
-    rows = log.select(
-        email().alias("email"),
-        "service_name",
-        "action_name",
-        "source_ip_address",
-        micros.alias("t"),
-    )
-    day = floor_div(F.col("t"), MICROS_PER_DAY)
-
-    # The (mask, key values) combinations some command asks for; summary rows
-    # outside them are dropped before they are shuffled.
-    wanted = specs.select("mask", *_KEYS).distinct()
-
-    def asked_for(keyed: DataFrame) -> DataFrame:
-        probe = wanted.select(*(F.col(c).alias(f"w_{c}") for c in ["mask", *_KEYS]))
-        cond = None
-        for c in ["mask", *_KEYS]:
-            term = keyed[c].eqNullSafe(probe[f"w_{c}"])
-            cond = term if cond is None else cond & term
-        return keyed.join(probe, cond, "left_semi")
-
-    # Whole days: counts per (filters, day).
-    per_day = rows.groupBy("email", "service_name", "action_name", "source_ip_address", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    keyed_days = asked_for(_rekey(per_day, masks, ["day", "n"])).groupBy("mask", *_KEYS, "day").agg(
-        F.sum("n").alias("n")
+    t = epoch_micros(F.col("event_time"), log.schema["event_time"].dataType)
+    # An event is later than a whole-second bound when its second is, or when it is past that very second.
+    past = floor_div(t, MICROS_PER_SECOND) * 2 + F.when(t % MICROS_PER_SECOND != 0, 1).otherwise(0)
+    rows = log.select(email().alias("email"), *_SOURCES[1:], past.alias("half")).withColumn(
+        "day", F.coalesce(floor_div(F.col("half"), _HALVES_PER_DAY), F.lit(_NO_TIME))
     )
-    right = keyed_days.select(*(F.col(c).alias(f"r_{c}") for c in ["mask", *_KEYS]), "day", "n")
-    spec_day = specs.withColumn("after_day", floor_div(F.col("after"), MICROS_PER_DAY))
-    cond = _null_safe_join(spec_day, right, ["mask", *_KEYS]) & (
-        spec_day["after_day"].isNull() | (right["day"] > spec_day["after_day"])
-    )
-    whole = spec_day.join(right, cond, "inner").groupBy("command_id").agg(F.sum("n").alias("n_days"))
-
-    # The day of each date bound: rows of those days only, per second (and whether past the second).
-    bound_days = spec_day.where(F.col("after_day").isNotNull()).select(F.col("after_day").alias("day")).distinct()
-    on_days = rows.withColumn("day", day).join(bound_days, "day", "left_semi")
-    # An event is later than a whole-second bound s when its second is later, or
-    # it is in second s with a non-zero fraction: compare 2 * second + (fraction > 0) with 2 * s.
-    half = floor_div(F.col("t"), MICROS_PER_SECOND) * 2 + F.when(F.col("t") % MICROS_PER_SECOND != 0, 1).otherwise(0)
-    per_second = on_days.groupBy(
-        "email", "service_name", "action_name", "source_ip_address", "day", half.alias("half")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    keyed_seconds = asked_for(_rekey(per_second, masks, ["day", "half", "n"])).groupBy(
-        "mask", *_KEYS, "day", "half"
-    ).agg(F.sum("n").alias("n"))
-    right_s = keyed_seconds.select(*(F.col(c).alias(f"r_{c}") for c in ["mask", *_KEYS]), F.col("day").alias("r_day"), "half", "n")
-    bound_specs = spec_day.where(F.col("after").isNotNull())
-    cond_s = (
-        _null_safe_join(bound_specs, right_s, ["mask", *_KEYS])
-        & (bound_specs["after_day"] == right_s["r_day"])
-        & (right_s["half"] > floor_div(bound_specs["after"], MICROS_PER_SECOND) * 2)
-    )
-    partial = bound_specs.join(right_s, cond_s, "inner").groupBy("command_id").agg(F.sum("n").alias("n_part"))
 
+    keys = ["mask", *_KEYS]
+    wanted = specs.select(*keys).distinct()
+
+    def counted(part: DataFrame, time: list[str]) -> DataFrame:
+        """Counts per filter values that some command asks for, summed up before they are shuffled."""
+        per_row_values = part.groupBy(*_SOURCES, *time).agg(F.count(F.lit(1)).alias("n"))
+        return _rekey(per_row_values, masks, [*time, "n"]).join(wanted, keys, "left_semi")
+
+    dated = specs.where(F.col("half").isNotNull())
+    on_days = rows.join(dated.select("day").distinct(), "day", "left_semi")
+    later_days = _later_counts(counted(rows, ["day"]), specs, keys, "day", "on_later_days")
+    later_that_day = _later_counts(counted(on_days, ["day", "half"]), dated, [*keys, "day"], "half", "that_day")
+    matched = F.col("on_later_days") + F.coalesce("that_day", F.lit(0))
     return (
-        specs.select("command_id", "export")
-        .join(whole, "command_id", "left")
-        .join(partial, "command_id", "left")
-        .select(
-            "command_id",
-            (F.coalesce(F.col("n_days"), F.lit(0)) + F.coalesce(F.col("n_part"), F.lit(0))).cast("bigint").alias("matched"),
-            "export",
-        )
+        specs.join(later_days, [*keys, "day"], "left")
+        .join(later_that_day, [*keys, "day", "half"], "left")
+        .select("command_id", matched.cast("bigint").alias("matched"), "export")
     )
 
 
@@ -217,22 +186,26 @@ def run_saved_searches(commands: DataFrame, log: DataFrame) -> DataFrame:
 # Monitors
 
 
-def _suffix_counts(counts: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    """For each probe (probe_id, number, key): the sum of ``counts.n`` over keys at or after its key.
-
-    The axis is the distinct keys of both inputs - hours or days that occur,
-    so a stray far-off timestamp adds one point, not a span.  A running total
-    from the end of the axis is one window over it, and probes look their key
-    up with an equi-join.
-    """
-    axis = counts.select(key).unionByName(probes.select(key)).distinct()
-    filled = axis.join(counts, key, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    running = filled.withColumn(
-        "after", F.sum("n").over(Window.orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, 0))
+def _last_moments(log: DataFrame) -> DataFrame:
+    """(number, t, n): how many groups of each detection count up to the moment ``t``, in epoch micros."""
+    t = epoch_micros(F.col("event_time"), log.schema["event_time"].dataType)
+    latest_first = Window.partitionBy("hour", "email", "metastore_id").orderBy(F.desc("t"))
+    bursts = (
+        det.denied_access_rows(log, hours=None)
+        .select("hour", "email", "metastore_id", t.alias("t"))
+        .where(F.col("t").isNotNull())
+        .withColumn("place", F.row_number().over(latest_first))
+        .where(F.col("place") == det.BURST_THRESHOLD + 1)
     )
-    return probes.join(running.select(key, "after"), key, "left").select(
-        "probe_id", "number", F.coalesce(F.col("after"), F.lit(0)).alias("n")
+    destructive = det.destructive_rows(log, days=None).select(*det.DESTRUCTIVE_KEYS).distinct()
+    edits = det.config_edit_rows(log, hours=None).select(*det.CONFIG_KEYS).distinct()
+    midnight = F.unix_date("event_date").cast("bigint") * MICROS_PER_DAY
+    groups = (
+        bursts.select(F.lit(1).alias("number"), "t")
+        .unionByName(destructive.select(F.lit(2).alias("number"), midnight.alias("t")))
+        .unionByName(edits.select(F.lit(3).alias("number"), t.alias("t")))
     )
+    return groups.where(F.col("t").isNotNull()).groupBy("number", "t").agg(F.count(F.lit(1)).alias("n"))
 
 
 def detection_counts_at(log: DataFrame, probes: DataFrame) -> DataFrame:
@@ -242,75 +215,24 @@ def detection_counts_at(log: DataFrame, probes: DataFrame) -> DataFrame:
     timestamp).  Returns ``probe_id, number, findings``: what
     ``detections.DETECTIONS[number - 1]`` would return at that ``as_of``.
     """
-    dtype = log.schema["event_time"].dataType
-    p = probes.select(
-        "probe_id",
-        F.col("number").cast("int").alias("number"),
-        F.unix_micros(F.col("as_of")).alias("as_of"),
-    ).where(F.col("as_of").isNotNull())
-    p = p.withColumn("cutoff", F.col("as_of") - F.lit(det.LOOKBACK_HOURS * MICROS_PER_HOUR))
-    p = p.withColumn("cut_hour", floor_div(F.col("cutoff"), MICROS_PER_HOUR))
-
-    # 1. Bursts: full hours after the cutoff hour, plus the partial cutoff hour.
-    p1 = p.where(F.col("number") == 1)
-    denied = det.denied_access_rows(log, hours=None).select(
-        "hour", "email", "metastore_id", epoch_micros(F.col("event_time"), dtype).alias("t")
-    )
-    per_group = denied.groupBy("hour", "email", "metastore_id").agg(F.count(F.lit(1)).alias("total"))
-    firing = per_group.where(F.col("total") > det.BURST_THRESHOLD).groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
-    full1 = _suffix_counts(
-        firing.withColumnRenamed("hour", "h"),
-        p1.select("probe_id", "number", (F.col("cut_hour") + 1).alias("h")),
-        "h",
-    )
-    edge1 = (
-        p1.join(denied, p1["cut_hour"] == denied["hour"], "inner")
-        .where(F.col("t") >= F.col("cutoff"))
-        .groupBy("probe_id", "number", "email", "metastore_id")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .where(F.col("total") > det.BURST_THRESHOLD)
-        .groupBy("probe_id", "number")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    # 2. Destructive activity: groups on dates at or after the cutoff date.
-    p2 = p.where(F.col("number") == 2).withColumn(
-        "d", floor_div(F.col("as_of"), MICROS_PER_DAY) - det.DESTRUCTIVE_LOOKBACK_DAYS
+    as_of = F.unix_micros(F.col("as_of"))
+    first_date = (floor_div(as_of, MICROS_PER_DAY) - det.DESTRUCTIVE_LOOKBACK_DAYS) * MICROS_PER_DAY
+    cutoff = F.when(F.col("number") == 2, first_date).otherwise(as_of - det.LOOKBACK_HOURS * MICROS_PER_HOUR)
+    hour = floor_div(F.col("t"), MICROS_PER_HOUR)
+    # A moment at the cutoff itself counts, so the bound is the microsecond before it.
+    bounds = (
+        probes.where(F.col("as_of").isNotNull())
+        .select("probe_id", F.col("number").cast("int").alias("number"), (cutoff - 1).alias("t"))
+        .withColumn("hour", hour)
     )
-    groups2 = (
-        det.destructive_rows(log, days=None)
-        .groupBy(*det.DESTRUCTIVE_KEYS)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy(F.unix_date("event_date").cast("bigint").alias("d"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    full2 = _suffix_counts(groups2, p2.select("probe_id", "number", "d"), "d")
-
-    # 3. Configuration changes: groups in hours after the cutoff hour, plus those at or after the cutoff in it.
-    p3 = p.where(F.col("number") == 3)
-    edits = det.config_edit_rows(log, hours=None).where(F.col("event_time").isNotNull())
-    groups3 = edits.groupBy(*det.CONFIG_KEYS).agg(F.count(F.lit(1)).alias("c")).select(
-        epoch_micros(F.col("event_time"), dtype).alias("t")
-    )
-    groups3 = groups3.withColumn("h", floor_div(F.col("t"), MICROS_PER_HOUR))
-    full3 = _suffix_counts(
-        groups3.groupBy("h").agg(F.count(F.lit(1)).alias("n")),
-        p3.select("probe_id", "number", (F.col("cut_hour") + 1).alias("h")),
-        "h",
-    )
-    edge3 = (
-        p3.join(groups3, p3["cut_hour"] == groups3["h"], "inner")
-        .where(F.col("t") >= F.col("cutoff"))
-        .groupBy("probe_id", "number")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    parts = full1.unionByName(edge1).unionByName(full2).unionByName(full3).unionByName(edge3)
-    totals = parts.groupBy("probe_id", "number").agg(F.sum("n").alias("findings"))
+    moments = _checkpointed(_last_moments(log).withColumn("hour", hour))
+    later_hours = _later_counts(moments, bounds, ["number"], "hour", "in_later_hours")
+    later_that_hour = _later_counts(moments, bounds, ["number", "hour"], "t", "that_hour")
+    findings = F.col("in_later_hours") + F.col("that_hour")
     return (
-        p.select("probe_id", "number")
-        .join(totals, ["probe_id", "number"], "left")
-        .select("probe_id", "number", F.coalesce(F.col("findings"), F.lit(0)).cast("bigint").alias("findings"))
+        bounds.join(later_hours, ["number", "hour"])
+        .join(later_that_hour, ["number", "hour", "t"])
+        .select("probe_id", "number", findings.cast("bigint").alias("findings"))
     )
 
 

@@ -1,12 +1,14 @@
 """Parsing console lines, and replaying saved commands against brute force."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditlens.operators import replay
 from auditlens.operators.detections import run_detections
 from auditlens.operators.search import search
 from auditlens.plans.tables import audit_log, raw
 from auditlens.sources.console import parse_console_commands
+from tests.rows import event, frame, utc
 
 
 def parse(spark, lines):
@@ -111,3 +113,21 @@ def test_saved_monitors_match_one_run_per_command(spark, sf001):
         for r in run_detections(log, c.run, as_of=c.entered_at).collect():
             expected[(c.command_id, r.number)] = (r.name, r.findings)
     assert got == expected
+
+
+def test_undated_searches_count_events_without_a_time(spark):
+    rows = [event("2024-01-15 10:00:00.500000", service="jobs"), event("2024-01-15 10:00:00", service="jobs")]
+    log = frame(spark, rows)
+    log = log.unionByName(log.limit(1).withColumn("event_time", F.lit(None).cast("timestamp")))
+    lines = ["search --service jobs", "search --service jobs --date 2024-01-15T10:00:00", "search --date 2024-01-16"]
+    commands = parse_console_commands(spark.createDataFrame(list(enumerate(lines)), "command_id long, line string"))
+    got = {r.command_id: r.matched for r in replay.run_saved_searches(commands, log).collect()}
+    assert got == {0: 3, 1: 1, 2: 0}
+
+
+def test_a_burst_counts_while_its_sixteenth_latest_event_is_in_reach(spark):
+    log = frame(spark, [event(f"2024-01-15 10:00:{s:02}", status=403, action="generateTemporaryTableCredential") for s in range(20)])
+    moments = [(1, 1, utc("2024-01-16 10:00:04")), (2, 1, utc("2024-01-16 10:00:05"))]
+    probes = spark.createDataFrame(moments, "probe_id long, number int, as_of timestamp")
+    got = {r.probe_id: r.findings for r in replay.detection_counts_at(log, probes).collect()}
+    assert got == {1: 1, 2: 0}
