@@ -35,6 +35,21 @@ def actor_address_edges(df: DataFrame) -> DataFrame:
     )
 
 
+def placed_by(df: DataFrame, key: str) -> DataFrame:
+    """A checkpointed copy hash-partitioned by ``key``, which later steps on that key do not shuffle again.
+
+    A checkpoint forgets its partitioning when adaptive execution plans it, so
+    that is off while this copy is written.
+    """
+    conf = df.sparkSession.conf
+    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(parts, key).checkpoint(eager=True)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) -> DataFrame:
     """One row per actor: email, component (least email in it) and size."""
     spark = df.sparkSession
@@ -44,32 +59,28 @@ def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) ->
     )
     edges = actor_address_edges(df)
     shared = edges.groupBy("ip").agg(F.count(F.lit(1)).alias("actors")).where(F.col("actors") <= max_actors)
-    links = edges.join(shared.select("ip"), "ip")
+    links = edges.join(shared.select("ip"), "ip").checkpoint(eager=True)
     # Edges outnumber actors; keep them partitioned both ways so that the
     # joins of every round shuffle labels, never edges.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_actor = links.repartition(parts, "email").checkpoint(eager=True)
-    by_address = links.repartition(parts, "ip").checkpoint(eager=True)
+    by_actor, by_address = placed_by(links, "email"), placed_by(links, "ip")
 
-    labels = nodes.select("email", F.col("email").alias("comp")).repartition(parts, "email").checkpoint(eager=True)
+    labels = nodes.select("email", F.col("email").alias("comp")).checkpoint(eager=True)
     while True:
         per_ip = by_actor.join(labels, "email").groupBy("ip").agg(F.min("comp").alias("m"))
         offered = by_address.join(per_ip, "ip").groupBy("email").agg(F.min("m").alias("m"))
         moved = labels.join(offered, "email", "left").select(
-            "email", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp")
+            "email", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp"), F.col("comp").alias("before")
         )
         # Each label also jumps to its own label's label; the previous label is
         # kept alongside so that the round's change is read from the checkpoint.
         jumped = (
             moved.alias("a")
             .join(moved.alias("b"), F.col("a.comp") == F.col("b.email"), "left")
-            .join(labels.select("email", F.col("comp").alias("before")).alias("o"), F.col("a.email") == F.col("o.email"))
             .select(
                 F.col("a.email").alias("email"),
                 F.least(F.col("a.comp"), F.coalesce(F.col("b.comp"), F.col("a.comp"))).alias("comp"),
-                F.col("before"),
+                F.col("a.before").alias("before"),
             )
-            .repartition(parts, "email")
             .checkpoint(eager=True)
         )
         changed = jumped.where(F.col("comp") != F.col("before")).limit(1).count()

@@ -91,3 +91,13 @@ def test_gateways_link_nothing(spark):
     rows += [event("2024-01-15 10:00:00", email="", ip="home"), event("2024-01-15 10:00:00", email="u3", ip="")]
     got = {r.email: (r.component, r.size) for r in components.actor_ip_components(frame(spark, rows), max_actors=3).collect()}
     assert got == {"u0": ("u0", 2), "u1": ("u0", 2), "u2": ("u2", 1), "u3": ("u3", 1)}
+
+
+def test_placed_edges_are_not_shuffled_again(spark):
+    edges = spark.createDataFrame([("a@x", "10.0.0.1"), ("b@x", "10.0.0.1")], "email string, ip string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    components.shared_root(spark)
+    by_address = components.placed_by(edges, "ip").groupBy("ip").count()
+    assert "Exchange" not in by_address._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    assert [tuple(r) for r in by_address.collect()] == [("10.0.0.1", 2)]
