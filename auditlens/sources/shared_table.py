@@ -9,7 +9,8 @@
 The driver sends one table query to the sharing server and reads the reply's
 file lines; every file the reply grants becomes one input partition, and the
 executors download and decode their files in parallel, yielding Arrow
-batches.  Every file is read, not only the first.
+batches.  Every file is read, not only the first.  Signed URLs expire; a task whose
+URL is refused asks the server for a new one.
 
 With ``.option("filter_hints", "true")``, search predicates Spark pushes to
 the source (equality and ``>``) are sent as predicate hints, so that the
@@ -40,6 +41,9 @@ from auditlens.session import ship_package
 
 SOURCE_NAME = "auditlens_share"
 
+#: How object stores answer a signed URL that has expired.
+EXPIRED_STATUS = (400, 401, 403)
+
 
 class SharingError(RuntimeError):
     """A sharing request failed; the message never holds a token or a signed URL."""
@@ -96,6 +100,10 @@ def read_profile(text: str, now: _dt.datetime | None = None) -> Profile:
     return Profile(endpoint.rstrip("/"), token)
 
 
+def _file_key(entry: dict) -> str:
+    return entry.get("id") or entry["url"]
+
+
 def parse_reply(body: bytes) -> tuple[str | None, list[dict]]:
     """The schema string and the file entries of a newline-delimited JSON reply."""
     schema, files, seen = None, [], set()
@@ -114,7 +122,7 @@ def parse_reply(body: bytes) -> tuple[str | None, list[dict]]:
             schema = line["metaData"].get("schemaString")
         entry = line.get("file")
         if isinstance(entry, dict) and entry.get("url"):
-            key = entry.get("id") or entry["url"]
+            key = _file_key(entry)
             if key not in seen:
                 seen.add(key)
                 files.append(entry)
@@ -123,6 +131,7 @@ def parse_reply(body: bytes) -> tuple[str | None, list[dict]]:
 
 @dataclass(frozen=True)
 class FilePartition(InputPartition):
+    file: str
     url: str
     partition_values: tuple
 
@@ -148,11 +157,13 @@ class SharedTableReader(DataSourceReader):
         self.options = options
         self.schema = schema
         self.hints: list[str] = []
+        # Tasks may need it for new URLs, and the file may lie where only the driver reads.
+        self.profile = stored_profile(options)
 
     def partitions(self):
-        _, files = query_table(self.options, self.hints)
+        _, files = query_table(self.profile, self.options, self.hints)
         return [
-            FilePartition(f["url"], tuple(sorted((f.get("partitionValues") or {}).items()))) for f in files
+            FilePartition(_file_key(f), f["url"], tuple(sorted((f.get("partitionValues") or {}).items()))) for f in files
         ]
 
     def read(self, partition: FilePartition) -> Iterator:
@@ -163,6 +174,10 @@ class SharedTableReader(DataSourceReader):
             return
         transport = _load_transport(self.options.get("transport", f"{__name__}:http_transport"))
         status, body = transport("GET", partition.url, None, None)
+        if status in EXPIRED_STATUS:
+            _, files = query_table(self.profile, self.options, self.hints)
+            for url in [f["url"] for f in files if _file_key(f) == partition.file]:
+                status, body = transport("GET", url, None, None)
         if status // 100 != 2:
             raise SharingError(f"file download failed with status {status}")
         file = pq.ParquetFile(io.BytesIO(body))
@@ -209,10 +224,14 @@ def _conform_batch(batch, schema: StructType, partition_values: dict):
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def query_table(options: dict, hints: list[str]) -> tuple[str | None, list[dict]]:
-    """Send one table query and return the reply's schema string and files."""
+def stored_profile(options: dict) -> Profile:
+    """The profile in the file that the options name."""
     with open(options["profile"], encoding="utf-8") as handle:
-        profile = read_profile(handle.read())
+        return read_profile(handle.read())
+
+
+def query_table(profile: Profile, options: dict, hints: list[str]) -> tuple[str | None, list[dict]]:
+    """Send one table query and return the reply's schema string and files."""
     transport = _load_transport(options.get("transport", f"{__name__}:http_transport"))
     url = (
         f"{profile.endpoint}/shares/{options['share']}/schemas/{options['schema']}"
@@ -235,7 +254,7 @@ class SharedTableSource(DataSource):
         return SOURCE_NAME
 
     def schema(self):
-        schema_string, _ = query_table(self.options, [])
+        schema_string, _ = query_table(stored_profile(self.options), self.options, [])
         if not schema_string:
             raise SharingError("reply carries no table schema")
         return StructType.fromJson(json.loads(schema_string))

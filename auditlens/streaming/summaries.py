@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from auditlens.functions.params import email
 from auditlens.functions.predicates import is_denied
@@ -40,11 +42,11 @@ class StreamedSummary:
 def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger: dict | None = None):
     """Keep ``summary``'s partials for every batch of ``stream`` under ``root``.
 
-    When the summary emits results, each batch also writes the current
-    results for the keys it touched to ``root/emitted/batch=<id>``.
+    When the summary emits results, each batch also writes those it makes final to
+    ``root/emitted/batch=<id>``. Late rows change a result that is out already; it is then
+    emitted again, and the one of the latest batch holds.
     """
     spark = stream.sparkSession
-
     schemas = _part_schemas(spark, summary, stream.schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -61,8 +63,8 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
                 .parquet(f"{root}/{part}/batch={batch_id}")
                 for part, schema in schemas.items()
             }
-            current = _read_partials(spark, root, schemas)
-            summary.emit(current, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+            earlier = _read_partials(spark, root, schemas, F.col("batch") < batch_id)
+            summary.emit(earlier, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
     return run_to_end(stream.writeStream.foreachBatch(step), f"{root}/checkpoint", trigger)
 
@@ -72,11 +74,16 @@ def _part_schemas(spark: SparkSession, summary: StreamedSummary, rows: StructTyp
     return {part: frame.schema for part, frame in summary.partial(spark.createDataFrame([], rows)).items()}
 
 
-def _read_partials(spark: SparkSession, root: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
-    return {
-        part: spark.read.schema(schema).option("basePath", f"{root}/{part}").parquet(f"{root}/{part}").select(*schema.names)
-        for part, schema in schemas.items()
-    }
+def _read_partials(
+    spark: SparkSession, root: str, schemas: dict[str, StructType], batches: Column | None = None
+) -> dict[str, DataFrame]:
+    def read(part: str, schema: StructType) -> DataFrame:
+        # Named here because Spark finds no batch numbers while all batches are empty.
+        numbered = StructType([*schema.fields, StructField("batch", LongType())])
+        rows = spark.read.schema(numbered).option("basePath", f"{root}/{part}").parquet(f"{root}/{part}")
+        return (rows if batches is None else rows.where(batches)).select(*schema.names)
+
+    return {part: read(part, schema) for part, schema in schemas.items()}
 
 
 def read_summary(spark: SparkSession, summary: StreamedSummary, root: str, rows: StructType) -> DataFrame:
@@ -92,7 +99,9 @@ def read_summary(spark: SparkSession, summary: StreamedSummary, root: str, rows:
 
 def _burst_partial(batch: DataFrame) -> dict[str, DataFrame]:
     rows = det.denied_access_rows(batch, hours=None)
-    return {"counts": value_counts(rows, det.BURST_KEYS, det.BURST_LISTS)}
+    hour = hour_index(F.col("event_time"), batch.schema["event_time"].dataType)
+    latest = batch.agg(F.max(hour).alias("hour"), F.count(F.lit(1)).alias("events")).where("hour IS NOT NULL")
+    return {"counts": value_counts(rows, det.BURST_KEYS, det.BURST_LISTS), "latest": latest}
 
 
 def _burst_merge(parts: dict[str, DataFrame]) -> DataFrame:
@@ -100,22 +109,27 @@ def _burst_merge(parts: dict[str, DataFrame]) -> DataFrame:
     return det.burst_findings_from_lists(lists_from_counts(merged, det.BURST_KEYS, det.BURST_LISTS))
 
 
-def _burst_emit(parts: dict[str, DataFrame], touched: dict[str, DataFrame]) -> DataFrame:
-    """Current findings for the groups a batch touched.
+def _burst_emit(earlier: dict[str, DataFrame], touched: dict[str, DataFrame]) -> DataFrame:
+    """Findings of the hours that a batch closes, and again those its late rows change.
 
-    Partials are stored by hour, and the hours a batch touches are few (bounded
-    by the clock, not by rows), so only those hour folders of earlier batches
-    are read.
+    An hour closes when an event of a later hour arrives. Partials are stored by hour, and
+    the hours a batch touches are few (bounded by the clock, not by rows), so only those
+    hour folders of earlier batches are read.
     """
-    keys = touched["counts"].select(*det.BURST_KEYS).distinct()
+    counts = earlier["counts"].unionByName(touched["counts"])
+    before, now = (parts["latest"].agg(F.max("hour")).first()[0] for parts in (earlier, touched))
+    hour = F.col("hour")
+    was_closed, closes = hour.isNull(), F.lit(False)
+    if before is not None:
+        was_closed |= hour < before
+    if now is not None:
+        closes = hour < now if before is None else (hour >= before) & (hour < now)
+
+    keys = touched["counts"].where(was_closed).select(*det.BURST_KEYS).distinct()
     hours = [r[0] for r in keys.select("hour").distinct().collect()]
-    cond = None
-    counts = parts["counts"].where(F.col("hour").isin(hours))
-    for k in det.BURST_KEYS:
-        term = counts[k].eqNullSafe(keys[k])
-        cond = term if cond is None else cond & term
-    current = counts.join(keys, cond, "left_semi")
-    return _burst_merge({"counts": current})
+    same = reduce(and_, [counts[k].eqNullSafe(keys[k]) for k in det.BURST_KEYS])
+    changed = counts.where(hour.isNull() | hour.isin(hours)).join(keys, same, "left_semi")
+    return _burst_merge({"counts": counts.where(closes).unionByName(changed)})
 
 
 DENIED_BURSTS = StreamedSummary("denied_access_bursts", _burst_partial, _burst_merge, _burst_emit, stored_by="hour")

@@ -95,3 +95,13 @@ def test_an_older_file_without_a_column_reads_it_as_null(spark, sf001):
     expected = spark.read.parquet(os.path.join(sf001, "audit_log.parquet"))
     assert df.count() == expected.count()
     assert df.where("audit_level IS NULL").count() == older.num_rows
+
+
+def test_a_task_asks_for_a_new_url_when_its_own_has_expired(spark, sf001):
+    reader, query = _setup(spark, sf001)
+    with open(query) as handle:
+        reply = handle.read()
+    with open(query, "w") as handle:
+        handle.write(reply.replace('.parquet"', '.parquet?expired"'))
+    expected = spark.read.parquet(os.path.join(sf001, "audit_log.parquet"))
+    assert reader.load().count() == expected.count()

@@ -16,6 +16,7 @@ from auditlens.streaming import summaries
 from auditlens.streaming.alerts import stream_search_alerts
 from auditlens.streaming.landing import append_new_events, read_landed_table, stream_land
 from auditlens.streaming.sources import file_stream
+from tests.rows import AUDIT_SCHEMA, event, frame
 
 
 def _split(source, folder, parts):
@@ -86,7 +87,7 @@ def test_summaries_over_several_batches_equal_the_batch_answer(spark, sf001):
         assert _rows(got.select(*expected.columns)) == _rows(expected), summary.name
         if summary.emit is not None:
             emitted = spark.read.parquet(os.path.join(out, "emitted")).drop("batch")
-            # Every finding was emitted by the batch that completed it, with its final count.
+            # Findings of closed hours are out, and the last version of each has the final count.
             final = {(r.window_start, r.email, r.metastore_id): r.total for r in expected.collect()}
             latest = {}
             for r in emitted.collect():
@@ -180,3 +181,24 @@ def test_a_job_started_again_in_its_folder_resumes(spark, sf001):
     batches = sorted(os.listdir(os.path.join(work, "counts")))
     assert _rows(streams.stream_hourly_service_counts_job(spark, data, work)) == first
     assert sorted(os.listdir(os.path.join(work, "counts"))) == batches
+
+
+def test_bursts_are_emitted_when_their_hour_closes(spark):
+    root = tempfile.mkdtemp(prefix="closing-")
+    denied = lambda minute: event(
+        f"2024-11-30 10:{minute:02}:00", action="generateTemporaryTableCredential", status=403, params={"metastore_id": "m"}
+    )
+    batches = [
+        [denied(m) for m in range(10)],
+        [denied(m) for m in range(10, 16)],
+        [event("2024-11-30 11:00:00")],
+        [event("2024-11-30 12:00:00")],
+        [denied(59)],
+    ]
+    emitted = []
+    for i, rows in enumerate(batches):
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/inbox")
+        summaries.run_summary(file_stream(spark, f"{root}/inbox", schema=AUDIT_SCHEMA), summaries.DENIED_BURSTS, f"{root}/out")
+        emitted.append([r.total for r in spark.read.parquet(f"{root}/out/emitted/batch={i}").collect()])
+    # The late request of the last batch corrects the finding that is out.
+    assert emitted == [[], [], [16], [], [17]]
