@@ -1,10 +1,14 @@
 """Find passages of benchmark items in documents, copied, edited or paraphrased.
 
-Short word runs of the items are seeds. How many documents hold each seed is counted
-over the whole corpus, and only the rarest seeds of every stretch of an item are used:
-common runs would match everywhere. A document that shares a rare seed with an item is
-compared with it by Smith-Waterman alignment of their words around the seeds, which
-tolerates replaced, added and missing words.
+Every run of ``SEED_WORDS`` words of an item is a seed, common or not: an edit may leave any
+of them. A document that shares a seed with an item is compared with it by Smith-Waterman
+alignment of their words around the seeds, which tolerates replaced, added and missing
+words. Common seeds bring in many pairs. A passage cannot score more than the number of
+the item's words found there, so most pairs are dropped by counting words, which loses none.
+
+A passage of nine or more words that reaches ``MIN_SCORE`` with words replaced or left out
+always keeps a run of three. One with a word added after every second word does not, and
+is not found.
 
 Items are taken in blocks of ``ITEMS_PER_BLOCK``; each block is one pass over the documents,
 so a task's memory depends on neither table's size. Seeds and items travel with the
@@ -28,9 +32,7 @@ from pyspark.sql import functions as F
 from auditlens.llm.words import Words, slices
 from auditlens.session import ship_package
 
-SEED_WORDS = 4
-#: One seed is kept for each so many words of an item: the rarest there.
-SEED_STRETCH = 5
+SEED_WORDS = 3
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.6
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -57,16 +59,9 @@ def _seeds(items: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _rarest(seeds: np.ndarray, hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The seed held by the fewest documents in every stretch of every item."""
-    place = np.searchsorted(hashes, seeds["seed"])
-    place[place == len(hashes)] = 0
-    count = np.where(hashes[place] == seeds["seed"], documents[place], 0) if len(hashes) else np.zeros(len(seeds))
-    order = np.lexsort((seeds["at"], count, seeds["at"] // SEED_STRETCH, seeds["item"]))
-    ordered = seeds[order]
-    stretch = ordered["at"] // SEED_STRETCH
-    new = np.r_[True, (stretch[1:] != stretch[:-1]) | (ordered["item"][1:] != ordered["item"][:-1])] if len(ordered) else []
-    return ordered[np.flatnonzero(new)]
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``count`` of them, one range after another."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
@@ -100,18 +95,72 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
     return best, *found
 
 
-def _document_hits(words: Words, hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, seed index, word index in slice) of every seed found; ``seeds`` is sorted by hash."""
+def _document_hits(words: Words, hashes: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text that holds seeds: its number, and seed index and word index of each; ``seeds`` is sorted."""
     runs, at = words.windows(hashes, SEED_WORDS)
     low = np.searchsorted(seeds, runs)
-    high = np.full(len(low), 0)
     inside = np.flatnonzero(low < len(seeds))
     inside = inside[seeds[low[inside]] == runs[inside]]
-    high[inside] = np.searchsorted(seeds, runs[inside], side="right")
-    each = high[inside] - low[inside]
-    hit = np.repeat(inside, each)
-    seed = np.repeat(low[inside], each) + np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-    return np.searchsorted(words.first, at[hit], side="right") - 1, seed, at[hit]
+    low, at = low[inside], at[inside]
+    each = np.searchsorted(seeds, runs[inside], side="right") - low
+    text = np.searchsorted(words.first, at, side="right") - 1
+    begins = np.flatnonzero(np.r_[True, text[1:] != text[:-1]]) if len(text) else []
+    for a, b in zip(begins, [*begins[1:], len(text)]):
+        yield int(text[a]), _ranges(low[a:b], each[a:b]), np.repeat(at[a:b], each[a:b])
+
+
+class _Items:
+    """The items of a block and their seeds, sorted by hash."""
+
+    def __init__(self, items: list[np.ndarray], min_score: float) -> None:
+        self.words = items
+        self.size = np.array([len(w) for w in items], dtype=np.int64)
+        self.first = np.cumsum(self.size) - self.size
+        # Rounding must not turn away a score that equals the threshold.
+        self.needed = min_score * self.size - 1e-9
+        #: Added words that a passage can have and still reach the score.
+        self.reach = np.maximum((self.size - self.needed) / -GAP, 0).astype(np.int64)
+        self.vocabulary, self.numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]), return_inverse=True)
+        seeds = _seeds(items)
+        self.seeds = seeds[np.argsort(seeds["seed"], kind="stable")]
+        self.hashes = np.ascontiguousarray(self.seeds["seed"])
+
+    def possible(self, item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """Whether the words of a passage include enough of each item's to reach the score."""
+        held = np.zeros(len(self.vocabulary) + 1, dtype=bool)
+        place = np.searchsorted(self.vocabulary, passage)
+        place[place == len(self.vocabulary)] = 0
+        held[place[self.vocabulary[place] == passage]] = True
+        size = self.size[item]
+        found = held[self.numbers[_ranges(self.first[item], size)]]
+        return np.add.reduceat(found, np.cumsum(size) - size, dtype=np.int64) >= self.needed[item]
+
+    def leaks(self, words: Words) -> Iterator[tuple[int, int, float, int, int]]:
+        """(text, item, score, first word, last word) of the best passage of every item that a text holds."""
+        hashes = words.hashes(lower=True)
+        for t, seed, at in _document_hits(words, hashes, self.hashes):
+            begin, end = words.first[t], words.first[t + 1]
+            item = self.seeds["item"][seed]
+            held, which = np.unique(item, return_inverse=True)
+            likely = self.possible(held, hashes[begin:end])[which]
+            # Where the item would start in the document if nothing was added or left out.
+            item, start = item[likely], (at - self.seeds["at"][seed])[likely]
+            order = np.lexsort((start, item))
+            item, start = item[order], start[order]
+            apart = np.r_[True, (np.diff(item) != 0) | (np.diff(start) > self.reach[item[1:]])] if len(item) else []
+            begins = np.flatnonzero(apart)
+            best: dict[int, tuple[float, int, int]] = {}
+            for a, b in zip(begins, [*begins[1:], len(item)]):
+                k = int(item[a])
+                low = max(begin, start[a] - self.reach[k])
+                high = min(end, start[b - 1] + self.size[k] + self.reach[k])
+                if np.isin(self.words[k], hashes[low:high]).sum() < self.needed[k]:
+                    continue
+                score, first, last = align(hashes[low:high], self.words[k])
+                if score >= self.needed[k]:
+                    found = (score / len(self.words[k]), int(low - begin) + first, int(low - begin) + last - 1)
+                    best[k] = max(best.get(k, found), found)
+            yield from ((t, k, *found) for k, found in best.items())
 
 
 def find_leaks(
@@ -151,53 +200,12 @@ def _blocks(items: DataFrame) -> Iterator[pa.Table]:
 def _scan_block(texts: DataFrame, block: pa.Table, schema: str, min_score: float) -> DataFrame:
     item_keys = block.column(0).combine_chunks()
     items = _item_words(pa.chunked_array(block.column(1)).combine_chunks())
-    items = [w if len(w) >= MIN_ITEM_WORDS else w[:0] for w in items]
-    seeds = _seeds(items)
-    wanted = np.unique(seeds["seed"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(len(wanted), dtype=np.int64)
-        for batch in batches:
-            for _, _, words in slices(batch.column(0)):
-                text, seed, _ = _document_hits(words, words.hashes(lower=True), wanted)
-                once = np.unique(text * len(wanted) + seed)
-                documents += np.bincount(once % max(1, len(wanted)), minlength=len(wanted))
-        held = np.flatnonzero(documents)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(documents[held])], ["seed", "documents"])
-
-    # At most one row per seed of the block.
-    counted = (
-        texts.select("_text").mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
-    ).toArrow()
-    documents = np.zeros(len(wanted), dtype=np.int64)
-    documents[counted["seed"].to_numpy()] = counted["n"].to_numpy()
-    rare = _rarest(seeds, wanted, documents)
-    rare = rare[np.argsort(rare["seed"], kind="stable")]
-    rare_hashes = np.ascontiguousarray(rare["seed"])
+    known = _Items([w if len(w) >= MIN_ITEM_WORDS else w[:0] for w in items], min_score)
     names = [part.split(" ")[0] for part in schema.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for i, _, words in slices(batch.column(1)):
-                hashes = words.hashes(lower=True)
-                text, seed, at = _document_hits(words, hashes, rare_hashes)
-                # Where the item would start in the document if nothing was added or left out.
-                item, start = rare["item"][seed], at - rare["at"][seed]
-                order = np.lexsort((start, item, text))
-                text, item, start = text[order], item[order], start[order]
-                reach = np.fromiter((len(items[k]) // 2 for k in item), np.int64, len(item))
-                apart = np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > reach[1:])] if len(text) else []
-                begins = np.flatnonzero(apart)
-                best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for a, b in zip(begins, np.r_[begins[1:], len(text)].astype(int)):
-                    t, k = int(text[a]), int(item[a])
-                    low = max(words.first[t], start[a] - reach[a])
-                    high = min(words.first[t + 1], start[b - 1] + len(items[k]) + reach[a])
-                    score, first, last = align(hashes[low:high], items[k])
-                    found = (score / len(items[k]), int(low - words.first[t]) + first, int(low - words.first[t]) + last - 1)
-                    best[t, k] = max(best.get((t, k), found), found)
-                rows += [(i + t, k, *found) for (t, k), found in best.items() if found[0] >= min_score]
+            rows = [(i + t, *found) for i, _, words in slices(batch.column(1)) for t, *found in known.leaks(words)]
             if rows:
                 text, item, *rest = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

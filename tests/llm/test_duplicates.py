@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from auditlens.llm import decontamination, line_dedup, near_dedup, substring_dedup
 from tests.llm.documents import ODD, frame, prose
 
@@ -78,3 +80,24 @@ def test_edited_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     assert (whole.score, whole.first_word, whole.last_word) == (1.0, 100, 139)
     assert decontamination.without_leaks(docs, benchmark).count() == docs.count() - 3
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_edited_items_match_an_alignment_of_all_pairs(spark):
+    # Made-up items and copies with random words replaced, left out and added; every item also has exact copies.
+    rng = random.Random(11)
+    items = [prose(size, 200 + i) for i, size in enumerate([9, 15, 15, 20, 20, 38])]
+    texts = [item for item in items for _ in range(3)]
+    for n in range(360):
+        words = items[n % 6].split()
+        for at in rng.sample(range(len(words)), round(0.2 * len(words))):
+            words[at] = f"new{n}" if n % 4 else rng.choice(["", f"{words[at]} new{n}"])
+        texts.append(f"{prose(10, 300 + n)} {' '.join(words)} {prose(10, 700 + n)}")
+    hashes = decontamination._item_words(pa.array(texts + items))
+    expected = {}
+    for d, text in enumerate(hashes[: len(texts)]):
+        for k, item in enumerate(hashes[len(texts) :]):
+            if (score := decontamination.align(text, item)[0] / len(item)) >= decontamination.MIN_SCORE:
+                expected[d, k] = score
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, texts), benchmark).collect()
+    assert len(expected) > 370 and {(r.doc_id, r.item_id): r.score for r in found} == expected
