@@ -11,8 +11,9 @@ and serve all steps.
 
 Defined cases: a NULL text stays NULL and an empty one empty; a NULL site counts as a
 site of its own; repeated rows are cleaned alike; a text left with no line is kept as an
-empty text; an empty table gives an empty result. Lines of fewer than ``min_words`` words
-repeat by chance and always stay.
+empty text; an empty table gives an empty result. Lines of white space alone always stay.
+Lines of fewer than ``min_words`` words also repeat by chance, so they go only if
+``SHORT_LINE_FACTOR`` times as many sites carry them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from auditlens.llm.stored import sent_if_small, stored
 
 MIN_SITES = 8
 MIN_WORDS = 5
+SHORT_LINE_FACTOR = 2
 #: Boilerplate lines, 8 bytes each, that are sent to every task at most; a longer list is shuffled.
 SENT_LINES = 1_000_000
 SKETCH_LOG_SIZE = 10
@@ -37,24 +39,29 @@ def line_hash(line: Column) -> Column:
 
 
 def _candidates(text: Column, min_words: int) -> Column:
-    """Distinct hashes of a text's lines that are long enough to judge."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.size(white_space_words(line)) >= min_words)
-    return F.array_distinct(F.transform(lines, line_hash))
+    """The hash of each distinct line of a text, and whether the line is short."""
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)))
+    return F.transform(
+        F.array_distinct(F.array_remove(trimmed, "")),
+        lambda line: F.struct(line_hash(line).alias("line"), (F.size(white_space_words(line)) < min_words).alias("short")),
+    )
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines found on at least ``min_sites`` sites; ``lines`` has line and site."""
+    """Hashes of the lines found on enough sites; ``lines`` has line, short and site."""
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
+        F.when(F.max("short"), min_sites * SHORT_LINE_FACTOR).otherwise(min_sites).alias("needed"),
     )
-    spread = spread.where(F.col("sites") >= min_sites * (1 - SKETCH_ERROR))
-    clear = F.col("sites") > min_sites * (1 + SKETCH_ERROR)
+    spread = spread.where(F.col("sites") >= F.col("needed") * (1 - SKETCH_ERROR))
+    clear = F.col("sites") > F.col("needed") * (1 + SKETCH_ERROR)
     exact = (
-        lines.join(spread.where(~clear), "line", "left_semi")
+        lines.join(spread.where(~clear).select("line", "needed"), "line")
+        .select("line", "needed", "site")
         .distinct()
-        .groupBy("line")
+        .groupBy("line", "needed")
         .agg(F.count(F.lit(1)).alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .where(F.col("sites") >= F.col("needed"))
     )
     return spread.where(clear).select("line").unionByName(exact.select("line"))
 
@@ -74,8 +81,8 @@ def remove_boilerplate(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         _candidates(F.col(text).cast("string"), min_words).alias("lines"),
     )
-    lines = stored(hashed, "line-hashes").select("key", "site", F.explode("lines").alias("line"))
-    found = sent_if_small(stored(boilerplate_lines(lines.select("line", "site"), min_sites), "boilerplate"), SENT_LINES)
+    lines = stored(hashed, "line-hashes").select("key", "site", F.inline("lines"))
+    found = sent_if_small(stored(boilerplate_lines(lines.select("line", "short", "site"), min_sites), "boilerplate"), SENT_LINES)
     # A document's list is no longer than its text.
     per_document = (
         lines.join(found, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias("lines"))

@@ -21,6 +21,12 @@ def test_a_line_on_many_sites_goes_and_a_local_one_stays(spark):
     assert few.where("removed_lines > 0").count() == 0
 
 
+def test_short_lines_go_when_twice_as_many_sites_carry_them(spark):
+    texts = [f"All rights reserved.\n\n{'Home' if i else 'Start'}\ntext {i}" for i in range(16)]
+    out = line_dedup.remove_boilerplate(frame(spark, texts, [f"site{i}" for i in range(16)]), min_sites=8).collect()
+    assert {r.doc_id: r.text for r in out} == {i: f"\n{'Home' if i else 'Start'}\ntext {i}" for i in range(16)}
+
+
 def _without_repeats(texts):
     first, out = {}, {}
     for d, text in enumerate(texts):
