@@ -1,17 +1,21 @@
 """Find licence notices in documents.
 
 Two scans work together. Named phrases ("apache license") are found word by word.
-Notices are found by an exact set-similarity join: a line matches a template when
-it holds at least ``MIN_CONTAINMENT`` of the template's distinct words. Words are
-ordered by how many lines hold them, rarest first; a line and a template can only
-reach the threshold if their prefixes in that order share a word (prefix filter), if
-the line has enough words (length filter), and if enough words remain after the
-first shared one (positional filter). Candidates are then counted exactly, so the
+Notices are found by an exact set-similarity join: a passage of up to ``SPAN`` words, line
+ends or not, matches a template when it holds at least ``MIN_CONTAINMENT`` of the template's
+distinct words. Texts are compared in overlapping blocks, so every such passage lies
+whole in one. Words are ordered by how many documents hold them, rarest first; a block and a
+template can only reach the threshold if their prefixes in that order share a word (prefix
+filter), if the block has enough words (length filter), and if enough words remain after
+the first shared one (positional filter). Candidates are then counted exactly, so the
 filters save work and lose no match.
 
+Templates resemble each other, so one notice can match several. Of the matches that share
+a word of the text, the best stays; all others are kept.
+
 Only Spark's built-in functions run, and the texts are read once. Words that no
-template holds cannot add to an overlap, so each line is reduced to its template
-words and written to the session's shared folder before the join.
+template holds cannot add to an overlap, so each text is reduced to its template
+words and their places, and written to the session's shared folder before the join.
 
 Defined cases: a NULL text is empty and has no words; repeated rows each get a
 result; an empty table gives an empty result.
@@ -36,7 +40,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: One-line licence notices, and the label each gives.
+#: Licence notices, and the label each gives.
 TEMPLATES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the apache license version 2 0": "apache-2.0",
@@ -55,6 +59,8 @@ TEMPLATES = {
     "all rights reserved no part may be reproduced without written permission": "all-rights-reserved",
 }
 MIN_CONTAINMENT = 0.8
+#: A notice's words stand within so many words of the text: about twice the longest template.
+SPAN = 40
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -84,22 +90,22 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
     return F.array_compact(F.transform(words, start))
 
 
-def _measure(lowered: Column, vocabulary: Column, least: int) -> Column:
-    """Word count, phrase places, and each line's template words where there are enough of them."""
+def _measure(lowered: Column, vocabulary: Column) -> Column:
+    """Word count, phrase places, and the template words with their places."""
     none = F.array().cast("array<long>")
     possible = F.greatest(*[
         F.forall(F.array(*map(F.lit, phrase.split())), lambda w: F.contains(lowered, w)) for phrase in PHRASES
     ])
-    lines = F.filter(
-        F.transform(F.split(lowered, "\n"), lambda line: F.array_intersect(_words(line), vocabulary)),
-        lambda line: F.size(line) >= least,
-    )
+
+    def mark(word: Column, at: Column) -> Column:
+        return F.when(F.array_contains(vocabulary, word), F.struct(at.alias("at"), word.alias("word")))
+
     return let(
         _words(lowered),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             *[F.when(possible, _phrase_starts(words, p)).otherwise(none).alias(label) for p, label in PHRASES.items()],
-            lines.alias("lines"),
+            F.array_compact(F.transform(words, mark)).alias("marks"),
         ),
     )
 
@@ -113,7 +119,7 @@ def scan(
 ) -> DataFrame:
     """One row per document: its word count, phrase places, labels and best containment.
 
-    ``score`` is the largest share of a template's words found in one line; a phrase
+    ``score`` is the largest share of a template's words found in one passage; a phrase
     alone counts as 0.5.
     """
     spark = docs.sparkSession
@@ -124,20 +130,19 @@ def scan(
     (
         docs.select(
             F.col(key).alias("key"),
-            let(lower_ascii(text_of(text)), lambda t: _measure(t, F.array(*map(F.lit, vocabulary)), least)).alias("m"),
+            let(lower_ascii(text_of(text)), lambda t: _measure(t, F.array(*map(F.lit, vocabulary)))).alias("m"),
         )
         .select("key", "m.*", F.monotonically_increasing_id().alias("row"))
         .write.parquet(folder)
     )
     measured = spark.read.parquet(folder)
 
-    lines = measured.select("row", F.posexplode("lines").alias("line", "words"))
     # At most one row per template word.
     counts = dict(
-        lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+        measured.select(F.explode(F.array_distinct("marks.word")).alias("word")).groupBy("word").count().collect()
     )
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    best = _matches(lines, known, order, containment, least)
+    best = _matches(_blocks(measured, least), known, order, containment, least)
 
     base = F.concat(*[F.col(f"`{label}`") for label in PHRASES.values()])
     base_labels = [F.when(F.size(F.col(f"`{label}`")) > 0, F.lit(label)) for label in PHRASES.values()]
@@ -155,12 +160,42 @@ def scan(
     )
 
 
-def _matches(lines: DataFrame, known: list[Template], order: list[str], containment: float, least: int) -> DataFrame:
-    """Per document row, the labels of the notices its lines hold and the best containment."""
+def _blocks(measured: DataFrame, least: int) -> DataFrame:
+    """Runs of template words, each overlapping the next by ``SPAN``, that have enough distinct ones."""
+    last = F.floor(F.greatest(F.size("marks") - 1, F.lit(0)) / SPAN).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice("marks", b * SPAN + 1, F.lit(2 * SPAN)))
+    blocks = measured.select("row", F.posexplode(runs).alias("block", "marks"))
+    return blocks.where(F.size(F.array_distinct("marks.word")) >= least)
+
+
+def _places(marks: Column, template_words: Column) -> Column:
+    """For each place where a template's words may begin: the places of all its words found within ``SPAN``."""
+
+    def used(begin: Column) -> Column:
+        near = lambda m: (m["at"] >= begin["at"]) & (m["at"] < begin["at"] + SPAN)
+        first = lambda word: F.array_min(F.transform(F.filter(marks, lambda m: near(m) & (m["word"] == word)), lambda m: m["at"]))
+        return F.array_compact(F.transform(template_words, first))
+
+    return F.transform(F.filter(marks, lambda m: F.array_contains(template_words, m["word"])), used)
+
+
+def _best_of_each_place(matches: Column) -> Column:
+    """Go through matches from the best on, and keep those that share no word of the text with one kept."""
+    kept = lambda chosen, m: ~F.exists(chosen, lambda c: F.arrays_overlap(c["used"], m["used"]))
+    return F.aggregate(
+        F.reverse(F.array_sort(matches)),
+        F.filter(matches, lambda m: F.lit(False)),
+        lambda chosen, m: F.when(kept(chosen, m), F.concat(chosen, F.array(m))).otherwise(chosen),
+    )
+
+
+def _matches(blocks: DataFrame, known: list[Template], order: list[str], containment: float, least: int) -> DataFrame:
+    """Per document row, the labels of the notices it holds and the best containment."""
     place = {w: i for i, w in enumerate(order)}
-    prefixes = []
+    prefixes, leading = [], set()
     for number, t in enumerate(known):
         words, needed = sorted(t.words, key=place.get), t.needed(containment)
+        leading.update(words[: len(words) - needed + 1])
         for i, word in enumerate(words[: len(words) - needed + 1]):
             prefixes.append(
                 F.struct(
@@ -172,22 +207,30 @@ def _matches(lines: DataFrame, known: list[Template], order: list[str], containm
                     F.lit(t.label).alias("label"),
                 )
             )
-    index = lines.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
-    ordered = lines.select("row", "line", F.array_intersect(F.array(*map(F.lit, order)), F.col("words")).alias("words"))
-    prefix = F.slice("words", 1, F.size("words") - (least - 1))
+    index = blocks.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
+    ordered = blocks.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), F.col("marks.word")))
+    prefix = F.array_intersect(F.slice("words", 1, F.size("words") - (least - 1)), F.array(*map(F.lit, sorted(leading))))
+    left = F.size("words") - F.array_position("words", F.col("word")) + 1
+    overlap = F.size(F.array_intersect("words", "template_words"))
     candidates = (
-        ordered.select("row", "line", "words", F.posexplode(prefix).alias("at", "word"))
-        .join(index, "word")
-        .where(F.least(F.col("template_left"), F.size("words") - F.col("at")) >= F.col("needed"))
-        .dropDuplicates(["row", "line", "template"])
+        ordered.select("*", F.explode(prefix).alias("word"))
+        .join(F.broadcast(index), "word")
+        .where((F.least(F.col("template_left"), left) >= F.col("needed")) & (overlap >= F.col("needed")))
+        .dropDuplicates(["row", "block", "template"])
     )
-    overlap = F.size(F.array_intersect("words", "template_words"))
     size = F.size("template_words")
+    match = F.struct(
+        (F.size("used") / size).alias("share"),
+        size.alias("size"),
+        (F.array_min("used") - F.array_max("used")).alias("closeness"),
+        "label",
+        "used",
+    )
     return (
-        candidates.select("row", "line", "label", size.alias("size"), overlap.alias("overlap"), "needed")
-        .where(F.col("overlap") >= F.col("needed"))
-        .groupBy("row", "line")
-        .agg(F.max(F.struct((F.col("overlap") / F.col("size")).alias("share"), "size", "label")).alias("best"))
+        candidates.select("row", "label", "needed", "template_words", F.explode(_places(F.col("marks"), F.col("template_words"))).alias("used"))
+        .where(F.size("used") >= F.col("needed"))
         .groupBy("row")
-        .agg(F.collect_set("best.label").alias("notice_labels"), F.max("best.share").alias("share"))
+        .agg(F.collect_set(match).alias("matches"))
+        .select("row", _best_of_each_place(F.col("matches")).alias("best"))
+        .select("row", F.col("best.label").alias("notice_labels"), F.array_max("best.share").alias("share"))
     )

@@ -62,6 +62,19 @@ def test_a_notice_is_found_despite_a_missing_word(spark):
     assert all(found[i].labels == "" and found[i].first_word is None for i in range(4, len(texts)))
 
 
+def test_notices_are_found_across_line_ends_and_side_by_side(spark):
+    filler = prose(200, 1)
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU",
+        f"{filler} Licensed under the BSD 3-Clause License. Licensed under CC BY-NC 4.0. {filler}",
+        f"{filler} Licensed under CC BY-NC 4.0 {filler} the of and " * 3,
+        "This work is licensed under the GNU General Public License, version 3.",
+    ]
+    found = {r.doc_id: r.labels for r in license_scan.scan(frame(spark, texts)).collect()}
+    assert found == {0: "bsd", 1: "gpl", 2: "bsd-3-clause,cc-by,cc-by-nc-4.0", 3: "cc-by,cc-by-nc-4.0", 4: "gpl,gpl-3.0"}
+
+
 def test_every_containment_above_the_threshold_is_found(spark):
     words = "licensed under the apache license version 2 0 mit released".split()
     texts = [" ".join(w for k, w in enumerate(words) if mask >> k & 1) for mask in range(0, 1 << len(words), 3)]
