@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from auditlens.llm import (
     decontamination,
+    exact_dedup,
     license_scan,
     line_dedup,
+    merkle,
     near_dedup,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
     substring_dedup,
+    token_alignment,
     token_counts,
 )
-from auditlens.llm.columns import text_of
+from auditlens.llm.columns import lower_ascii, text_of
 from auditlens.plans.tables import raw
 
 
@@ -96,3 +99,38 @@ def grouped_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     groups = near_dedup.near_duplicates(raw(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def grouped_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact copies, and whether it is the one to keep."""
+    docs = raw(spark, data_dir, "documents")
+    digest = F.sha2(lower_ascii(text_of()).cast("binary"), 256)
+    groups = exact_dedup.group_copies(docs.select("doc_id", "text", digest.alias("text_sha256")))
+    return groups.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document, and how common those pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = token_alignment.align(raw(spark, data_dir, "documents"), *tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.with_pair_counts(aligned, *tokenizers).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's hash tree, checked on a copy in which some rows were altered."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = raw(spark, data_dir, "documents")
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    changed = merkle.leaf([F.col("n_chars") + 1 if f == "n_chars" else F.col(f) for f in fields])
+    docs = docs.withColumn("altered_leaf", F.when(altered, changed))
+    proofs = merkle.proofs(merkle.build(docs, fields, keep=["doc_id", "altered_leaf"]))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step.left, step.right)), "")
+    folded = merkle.fold(F.coalesce("row.altered_leaf", "leaf"), F.col("path"))
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", merkle.digest(siblings).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
