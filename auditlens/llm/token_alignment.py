@@ -10,7 +10,7 @@ token to its twin in B. Links between twins are counted in a vector with one num
 token, and only the other pairs are counted by the pair and shuffled.
 
 Texts are cut before spaces that follow a visible character. Neither tokenizer joins bytes
-across such a cut, so each distinct stretch is encoded and aligned once per task.
+across such a cut, so a distinct stretch is encoded and aligned once while it is remembered.
 
 To look pairs up, tasks are sent the counts of the most common ones, at most ``SENT_PAIRS``.
 A pair that is not among them is joined by the pair; it is rare, so no task gets many.
@@ -23,6 +23,8 @@ gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,10 @@ from auditlens.session import ship_package
 SENT_PAIRS = 2_000_000
 #: Pairs that a task gathers before it passes their counts on.
 HELD_PAIRS = 4_000_000
+#: Distinct stretches that a Python process remembers.
+KNOWN_STRETCHES = 1_000_000
 
-_NEW = np.uint32(1 << 31)
+_NEW = 1 << 31
 
 
 def _no_cut_after() -> np.ndarray:
@@ -112,23 +116,27 @@ def link(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes])
     """
     if b"".join([a_bytes[i] for i in a]) != b"".join([b_bytes[j] for j in b]):
         return None
-    new, groups, links = int(_NEW), [], []
+    ends = zip(accumulate([len(a_bytes[i]) for i in a]), accumulate([len(b_bytes[j]) for j in b]))
+    if len(a) == len(b) and all(x == y for x, y in ends):
+        return ";".join([f"{i}|{j}" for i, j in zip(a, b)]), [x | _NEW for pair in zip(a, b) for x in pair]
+    groups, links = [], []
     i = j = first_i = first_j = 0
     a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    new_a = new_b = new
+    new_a = new_b = _NEW
     while True:
         links += (a[i] | new_a, b[j] | new_b)
-        if new_a := new * (a_end <= b_end):
-            i += 1
-        if new_b := new * (b_end <= a_end):
-            j += 1
-        if new_a and new_b:
+        a_done, b_done = a_end <= b_end, b_end <= a_end
+        i, j = i + a_done, j + b_done
+        if a_done and b_done:
             groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
             first_i, first_j = i, j
             if i == len(a):
                 return ";".join(groups), links
-        # Both ends are compared as they stood, so the next tokens are added last.
-        a_end, b_end = a_end + len(a_bytes[a[i]]) * bool(new_a), b_end + len(b_bytes[b[j]]) * bool(new_b)
+        if a_done:
+            a_end += len(a_bytes[a[i]])
+        if b_done:
+            b_end += len(b_bytes[b[j]])
+        new_a, new_b = _NEW * a_done, _NEW * b_done
 
 
 def _stretches(data: np.ndarray, text_start: np.ndarray) -> Words:
@@ -143,7 +151,7 @@ class _Aligner:
     def __init__(self, tokenizers: Tokenizers):
         self.tokenizers = tokenizers
         self.texts: list[str | None] = []
-        self.vocabulary = Vocabulary(self._encode)
+        self.vocabulary = Vocabulary(self._encode, KNOWN_STRETCHES)
 
     def _encode(self, stretches: list[str]) -> list[list[int]]:
         """Each stretch's number in ``texts``, then its links."""
@@ -172,6 +180,12 @@ class _Aligner:
         return texts, pool[at].reshape(-1, 2), np.repeat(owner, sizes // 2)
 
 
+@lru_cache(maxsize=1)
+def _aligner(*models: str | bytes) -> _Aligner:
+    """Kept by the Python process, so that later tasks know the stretches of earlier ones."""
+    return _Aligner(Tokenizers(*models))
+
+
 def _per_text(n: int, owner: np.ndarray, what: np.ndarray | None = None) -> pa.Array:
     return pa.array(np.bincount(owner, what, n).astype(np.int64))
 
@@ -199,15 +213,15 @@ def align(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text:
     models = _models(a_path, b_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(Tokenizers(*models))
+        aligner = _aligner(*models)
         for batch in batches:
             data, start = text_bytes(batch.column(1))
             i = 0
             while i < batch.num_rows:
                 j = max(i + 1, int(np.searchsorted(start, start[i] + SLICE_BYTES, side="right")) - 1)
                 texts, links, owner = aligner.align(_stretches(data[start[i] : start[j]], start[i : j + 1] - start[i]))
-                n, begins = j - i, (links & _NEW) > 0
-                a, b = (links & ~_NEW).astype(np.int64).T
+                n, begins = j - i, links >= _NEW
+                a, b = (links & (_NEW - 1)).astype(np.int64).T
                 order = np.lexsort((b, a, owner))
                 a, b, who = a[order], b[order], owner[order]
                 first = np.flatnonzero(np.r_[True, (np.diff(a) != 0) | (np.diff(b) != 0) | (np.diff(who) != 0)][: len(a)])
