@@ -1,17 +1,35 @@
-"""Running SQL over the audit log with bound parameters.
+"""Running an analyst's own SQL over the audit log.
 
-Values are passed as named parameters (``:name``), never pasted into the
-query text, so a quote in a value cannot change the query.  The log is bound
-as a DataFrame argument, so any reader's output can be queried.
+The log is read under the name ``logs``. Values are passed as named parameters (``:name``),
+never pasted into the query text, so a quote in a value cannot change the query.
 
-    query_log(spark, "SELECT * FROM {log} WHERE service_name = :service", log=df, service="clusters")
+    query_log(log, "SELECT * FROM logs WHERE service_name = :service", {"service": "clusters"})
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from typing import Any
 
+from pyspark.sql import DataFrame
 
-def query_log(spark: SparkSession, sql: str, *, log: DataFrame, **params) -> DataFrame:
-    """Run ``sql`` with ``{log}`` bound to the DataFrame and ``:name`` bound to ``params``."""
-    return spark.sql(sql, args=params, log=log)
+LOG_NAME = "logs"
+
+
+def query_log(log: DataFrame, sql: str, values: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run any query text with ``logs`` standing for ``log`` and ``:name`` for each of ``values``.
+
+    The name is bound only while the query is analysed; a temporary view of that name that the
+    session already has is put back.
+    """
+    spark = log.sparkSession
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    former = spark.table(LOG_NAME) if LOG_NAME in views else None
+    log.createOrReplaceTempView(LOG_NAME)
+    try:
+        return spark.sql(sql, args=dict(values or {}))
+    finally:
+        if former is None:
+            spark.catalog.dropTempView(LOG_NAME)
+        else:
+            former.createOrReplaceTempView(LOG_NAME)

@@ -62,8 +62,11 @@ def test_query_log_binds_values(spark):
     from auditlens.sources.sql import query_log
 
     rows = [event("2024-01-15 00:00:00", email="o'brien@example.com"), event("2024-01-15 00:00:00", email="x")]
-    sql = "SELECT user_identity.email AS email FROM {log} WHERE user_identity.email = :user"
-    assert [r.email for r in query_log(spark, sql, log=frame(spark, rows), user="o'brien@example.com").collect()] == [
-        "o'brien@example.com"
-    ]
-    assert query_log(spark, sql, log=frame(spark, rows), user="x' OR '1'='1").count() == 0
+    log = frame(spark, rows)
+    sql = "SELECT user_identity.email AS email FROM logs WHERE user_identity.email = :user"
+    assert [r.email for r in query_log(log, sql, {"user": "o'brien@example.com"}).collect()] == ["o'brien@example.com"]
+    assert query_log(log, sql, {"user": "x' OR '1'='1"}).count() == 0
+    spark.range(3).createOrReplaceTempView("logs")
+    assert query_log(log, "WITH a AS (SELECT * FROM logs) SELECT '{}' AS braces FROM a").count() == 2
+    assert spark.table("logs").count() == 3
+    spark.catalog.dropTempView("logs")
