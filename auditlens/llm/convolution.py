@@ -94,9 +94,15 @@ def _chunk_means(blocks: np.ndarray, at: Layout) -> np.ndarray:
     return sums / at.chunk_size[:, None].astype(np.float32)
 
 
-def _unfold(data: np.ndarray) -> np.ndarray:
-    codes = _BYTE_CODES[np.r_[data, np.zeros(WIDTH - 1, np.uint8)]]
-    return np.concatenate([codes[k : k + len(data)] for k in range(WIDTH)], axis=1)
+def _following(data: np.ndarray, text_start: np.ndarray) -> list[np.ndarray]:
+    """Each byte and the ones after it, ``WIDTH`` in all; past the end of its text stand zeros."""
+    out, start, end = [data], text_start[:-1], text_start[1:]
+    for k in range(1, WIDTH):
+        later = np.r_[data[k:], np.zeros(min(k, len(data)), np.uint8)]
+        for back in range(1, k + 1):
+            later[end[end - back >= start] - back] = 0
+        out.append(later)
+    return out
 
 
 def _probability(x: np.ndarray) -> np.ndarray:
@@ -112,21 +118,28 @@ def pair_tables(w: Weights) -> list[np.ndarray]:
 
 
 def score(data: np.ndarray, text_start: np.ndarray, w: Weights, tables: list[np.ndarray]) -> np.ndarray:
-    """One probability per text of ``data``."""
+    """One probability per text of ``data``, which depends on that text alone."""
     at = Layout.of(text_start)
-    padded = np.r_[data, np.zeros(WIDTH, np.uint8)].astype(np.uint16)
-    pairs = padded[:-1] * np.uint16(256) + padded[1:]
-    response = np.take(tables[0], pairs[: len(data)], axis=0)
+    following = [b.astype(np.uint16) for b in _following(data, text_start)]
+    response = np.take(tables[0], following[0] * np.uint16(256) + following[1], axis=0)
     for k, table in enumerate(tables[1:], 1):
-        response += np.take(table, pairs[2 * k : 2 * k + len(data)], axis=0)
+        response += np.take(table, following[2 * k] * np.uint16(256) + following[2 * k + 1], axis=0)
     np.maximum(response, 0, out=response)
-    units = np.maximum(_chunk_means(_block_sums(response, at), at) @ w.units + w.unit_bias, 0)
-    return _probability(np.maximum.reduceat(units, at.text_first, axis=0) @ w.output + w.bias)
+    units = np.maximum(_layer(_chunk_means(_block_sums(response, at), at), w.units) + w.unit_bias, 0)
+    return _probability((np.maximum.reduceat(units, at.text_first, axis=0) * w.output).sum(axis=1) + w.bias)
+
+
+def _layer(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, each row summed in the same order whatever others stand beside it."""
+    out = np.zeros((len(rows), weights.shape[1]), dtype=np.float32)
+    for column, weight in zip(rows.T, weights):
+        out += column[:, None] * weight
+    return out
 
 
 def _gradients(data: np.ndarray, text_start: np.ndarray, labels: np.ndarray, w: Weights) -> list[np.ndarray]:
     at = Layout.of(text_start)
-    x = _unfold(data)
+    x = np.concatenate([_BYTE_CODES[b] for b in _following(data, text_start)], axis=1)
     response = np.maximum(x @ w.filters + w.filter_bias, 0)
     means = _chunk_means(_block_sums(response, at), at)
     units = np.maximum(means @ w.units + w.unit_bias, 0)

@@ -53,10 +53,11 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's exact token count, and whether it exceeds a 4096-token budget."""
+    """Every document's exact token count, that of its prefixes, and whether it exceeds a 4096-token budget."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counts = token_counts.token_counts(raw(spark, data_dir, "documents"), model, budget=4096)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"), "fitting_bytes")
+    counts = token_counts.token_counts(raw(spark, data_dir, "documents"), model, budget=4096, keep_prefixes=True)
+    over = (F.col("n_tokens") > 4096).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over, "fitting_bytes", "prefix_bytes")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from auditlens.llm.stored import stored
 from auditlens.llm.vocabulary import Vocabulary
-from auditlens.llm.words import SLICE_BYTES, Words, text_bytes
+from auditlens.llm.words import SLICE_BYTES, Words, stretches, text_bytes
 from auditlens.session import ship_package
 
 SENT_PAIRS = 2_000_000
@@ -71,7 +71,7 @@ class Tokenizers:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         self.a_bytes = [_byte_level(self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
-        self.b_bytes = [_piece_bytes(self.b, i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [piece_bytes(self.b, i) for i in range(self.b.get_piece_size())]
         self.space = self.b.piece_to_id("▁")
         ids = {}
         for i, piece in enumerate(self.b_bytes):
@@ -101,7 +101,8 @@ def _byte_characters() -> dict[str, bytes]:
 _BYTES = _byte_characters()
 
 
-def _piece_bytes(model, i: int) -> bytes:
+def piece_bytes(model, i: int) -> bytes:
+    """The text that a SentencePiece token stands for."""
     piece = model.id_to_piece(i)
     if model.is_byte(i):
         return bytes([int(piece[3:5], 16)])
@@ -139,12 +140,6 @@ def link(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes])
         new_a, new_b = _NEW * a_done, _NEW * b_done
 
 
-def _stretches(data: np.ndarray, text_start: np.ndarray) -> Words:
-    cut = np.flatnonzero((data[1:] == 0x20) & ~_NO_CUT_AFTER[data[:-1]]) + 1
-    start = np.union1d(cut, text_start[:-1][np.diff(text_start) > 0])
-    return Words(data, text_start, start, np.r_[start[1:], len(data)][: len(start)], np.searchsorted(start, text_start))
-
-
 class _Aligner:
     """Aligns stretches, each distinct one once while it is remembered."""
 
@@ -219,7 +214,7 @@ def align(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text:
             i = 0
             while i < batch.num_rows:
                 j = max(i + 1, int(np.searchsorted(start, start[i] + SLICE_BYTES, side="right")) - 1)
-                texts, links, owner = aligner.align(_stretches(data[start[i] : start[j]], start[i : j + 1] - start[i]))
+                texts, links, owner = aligner.align(stretches(data[start[i] : start[j]], start[i : j + 1] - start[i], _NO_CUT_AFTER))
                 n, begins = j - i, links >= _NEW
                 a, b = (links & (_NEW - 1)).astype(np.int64).T
                 order = np.lexsort((b, a, owner))

@@ -1,10 +1,14 @@
-"""Exact token counts of whole texts and of all their word-aligned prefixes.
+"""Exact token counts of whole texts and of all their prefixes.
 
-The SentencePiece models in question hold no piece with a space after another
-character, so no token spans the end of a word. The count of a prefix that ends with
-word i is therefore the count of the one before it plus the tokens of word i with
-its leading spaces. This recurrence fills in the count of every prefix in one pass,
-after which truncation and budget questions are look-ups.
+A token sequence that BPE gives to a text also is what it gives to the text of the first k
+tokens alone. The byte at which the k-th token ends therefore tells the longest prefix of k
+tokens, for every k at once: one pass adds up the tokens' lengths, after which truncation and
+budget questions are look-ups. A token that ends inside a character, as single bytes do, counts
+as ending before that character.
+
+Texts are cut before spaces. The SentencePiece models in question hold no piece with a space after
+another character, so no token spans such a cut, and each distinct stretch is encoded once.
+The character U+2581 is a space to these models, and is taken as one.
 
 Defined cases: a NULL text is empty and has no tokens; repeated rows each get a
 result; an empty table gives an empty result. Strings that look like special tokens
@@ -20,29 +24,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.llm.token_alignment import piece_bytes
 from auditlens.llm.vocabulary import Vocabulary
-from auditlens.llm.words import Words, mix, separated_by, slices
+from auditlens.llm.words import SLICE_BYTES, Words, stretches, text_bytes
 from auditlens.session import ship_package
 
-_BETWEEN_SPACES = separated_by((0x20,))
+_SPACE = np.arange(256) == 0x20
+_BAR = "▁"
 
 
-def _prefix_counts(words: Words, vocabulary: Vocabulary) -> np.ndarray:
-    """Tokens up to each word's end, counted from the start of the first text."""
-    before = np.r_[0, words.end[:-1]] if len(words.end) else words.end
-    opening = words.first[:-1][words.counts() > 0]
-    before[opening] = words.text_start[:-1][words.counts() > 0]
-    spaces = words.start - before
-    spaces[opening] += 1  # the library puts a space before each text
-    hashes = words.hashes()
-    several = spaces != 1
-    hashes[several] = mix(hashes[several] + spaces[several].astype(np.uint64))
+def _token_ends(words: Words, vocabulary: Vocabulary, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token ends in the data, and the number of each text's first token."""
+    text = lambda i: words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace")
+    places, sizes = vocabulary.look_up(words.hashes(), text)
+    sums = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    ids = vocabulary.pool[np.arange(sums[-1]) + np.repeat(places - sums[:-1], sizes)]
+    ends = np.cumsum(lengths[ids])
+    whole = (np.r_[words.data, 0x20][ends] & 0xC0) != 0x80
+    return np.maximum.accumulate(np.where(whole, ends, 0)), sums[words.first]
 
-    def word(i: int) -> str:
-        text = words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace")
-        return " " * (int(spaces[i]) - 1) + text
 
-    return np.cumsum(vocabulary.look_up(hashes, word)[1], dtype=np.int64)
+def _with_bars(ends: np.ndarray, text: str) -> np.ndarray:
+    """Byte positions in a text whose bars were read as spaces, as positions in the text itself."""
+    data = text.encode()
+    bars, at = [], data.find(_BAR.encode())
+    while at >= 0:
+        bars.append(at - 2 * len(bars))
+        at = data.find(_BAR.encode(), at + 3)
+    return ends + 2 * np.searchsorted(bars, ends)
 
 
 def token_counts(
@@ -55,52 +64,58 @@ def token_counts(
 ) -> DataFrame:
     """One row per document: ``n_bytes``, ``n_tokens`` and ``fitting_bytes``.
 
-    ``fitting_bytes`` is the length of the longest prefix that ends with a word and has
-    at most ``budget`` tokens. With ``keep_prefixes``, ``word_ends`` and ``prefix_tokens``
-    hold every word's end in bytes and the count up to there, for use with ``fitting``.
+    ``fitting_bytes`` is the length of the longest prefix that has at most ``budget`` tokens. With
+    ``keep_prefixes``, ``prefix_bytes`` holds that length for every number of tokens from 1 on, for
+    use with ``fitting``.
     """
     ship_package(docs.sparkSession)
     with open(model_path, "rb") as f:
         model = f.read()
     schema = f"{key} {docs.schema[key].dataType.simpleString()}, n_bytes long, n_tokens long, fitting_bytes long"
     if keep_prefixes:
-        schema += ", word_ends array<long>, prefix_tokens array<long>"
+        schema += ", prefix_bytes array<int>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        encode = lambda texts: library.encode(texts, num_threads=1)
-        vocabulary = Vocabulary(encode)
+        space = [library.piece_to_id(_BAR)]
+        lengths = np.array([len(piece_bytes(library, i)) for i in range(library.get_piece_size())], dtype=np.int64)
+        # The library puts a space before each text, so a stretch's own first one is left out.
+        vocabulary = Vocabulary(lambda texts: [ids or space for ids in library.encode([t[1:] for t in texts], num_threads=1)])
         for batch in batches:
-            for i, j, words in slices(batch.column(1), in_word=_BETWEEN_SPACES):
-                sums = np.r_[0, _prefix_counts(words, vocabulary)]
-                n_bytes = np.diff(words.text_start)
-                tokens = sums[words.first[1:]] - sums[words.first[:-1]]
-                last = np.where(words.counts() > 0, words.end[words.first[1:] - 1] if len(words.end) else 0, words.text_start[:-1])
-                for t in np.flatnonzero(words.text_start[1:] > last).tolist():  # spaces at the end
-                    spaces = int(words.text_start[t + 1] - last[t]) + int(tokens[t] == 0)
-                    tokens[t] += 1 if spaces == 1 else len(encode([" " * (spaces - 1)])[0])
-                at = np.searchsorted(sums, sums[words.first[:-1]] + budget, side="right") - 1
-                at = np.clip(at, words.first[:-1], words.first[1:])
-                fitting = np.where(at > words.first[:-1], words.end[at - 1] - words.text_start[:-1] if len(words.end) else 0, 0)
-                fitting = np.where(tokens <= budget, n_bytes, fitting)
-                columns = [batch.column(0).slice(i, j - i), pa.array(n_bytes), pa.array(tokens), pa.array(fitting)]
+            data, start = text_bytes(batch.column(1))
+            i = 0
+            while i < batch.num_rows:
+                j = max(i + 1, int(np.searchsorted(start, start[i] + SLICE_BYTES, side="right")) - 1)
+                words = stretches(data[start[i] : start[j]], start[i : j + 1] - start[i], _SPACE)
+                ends, first = _token_ends(words, vocabulary, lengths)
+                tokens = np.diff(first)
+                ends = np.maximum(ends - np.repeat(words.text_start[:-1] + 1, tokens), 0)
+                for t, original in enumerate(batch.column(2).slice(i, j - i).to_pylist()):
+                    if original is not None:
+                        ends[first[t] : first[t + 1]] = _with_bars(ends[first[t] : first[t + 1]], original)
+                last = first[:-1] + np.minimum(tokens, budget) - 1
+                fitting = np.where((tokens > 0) & (budget > 0), np.r_[ends, 0][last], 0)
+                columns = [batch.column(0).slice(i, j - i), batch.column(3).slice(i, j - i), pa.array(tokens), pa.array(fitting)]
                 if keep_prefixes:
-                    owner = np.repeat(np.arange(j - i), words.counts())
-                    offsets = pa.array(words.first.astype(np.int32))
-                    columns += [
-                        pa.ListArray.from_arrays(offsets, pa.array(words.end - words.text_start[owner])),
-                        pa.ListArray.from_arrays(offsets, pa.array(sums[1:] - sums[words.first[owner]])),
-                    ]
-                yield pa.RecordBatch.from_arrays(columns, schema_names)
-
-    schema_names = [key, "n_bytes", "n_tokens", "fitting_bytes"] + ["word_ends", "prefix_tokens"] * keep_prefixes
-    return docs.select(F.col(key), F.col(text).cast("string").alias("_text")).mapInArrow(count, schema)
-
-
-def fitting(budget: Column | int, word_ends: str = "word_ends", prefix_tokens: str = "prefix_tokens") -> Column:
+                    columns.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ends.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names)
+                i = j
+
+    names = [key, "n_bytes", "n_tokens", "fitting_bytes"] + ["prefix_bytes"] * keep_prefixes
+    column = F.col(text).cast("string")
+    bar = F.lit(_BAR)
+    return docs.select(
+        F.col(key),
+        F.when(F.octet_length(column) > 0, F.concat(F.lit(" "), F.replace(column, bar, F.lit(" ")))).alias("_text"),
+        F.when(F.contains(column, bar), column).alias("_original"),
+        F.coalesce(F.octet_length(column), F.lit(0)).cast("long").alias("_bytes"),
+    ).mapInArrow(count, schema)
+
+
+def fitting(budget: Column | int, prefix_bytes: str = "prefix_bytes") -> Column:
     """Bytes of the longest stored prefix within a token budget, 0 if none fits."""
     budget = F.lit(budget) if isinstance(budget, int) else budget
-    within = F.size(F.filter(prefix_tokens, lambda n: n <= budget))
-    return F.coalesce(F.get(word_ends, within - 1), F.lit(0).cast("long"))
+    at = F.least(budget, F.size(prefix_bytes)) - 1
+    return F.when(at >= 0, F.get(prefix_bytes, at)).otherwise(0).cast("long")

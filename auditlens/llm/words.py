@@ -150,3 +150,10 @@ def slices(
         j = max(i + 1, int(np.searchsorted(start, start[i] + size, side="right")) - 1)
         yield i, j, split_words(data[start[i] : start[j]], start[i : j + 1] - start[i], in_word, kinds)
         i = j
+
+
+def stretches(data: np.ndarray, text_start: np.ndarray, no_cut_after: np.ndarray) -> Words:
+    """Cut texts before each space, unless ``no_cut_after`` holds for the byte before it. Every byte stays."""
+    cut = np.flatnonzero((data[1:] == 0x20) & ~no_cut_after[data[:-1]]) + 1
+    start = np.union1d(cut, text_start[:-1][np.diff(text_start) > 0])
+    return Words(data, text_start, start, np.r_[start[1:], len(data)][: len(start)], np.searchsorted(start, text_start))

@@ -21,13 +21,20 @@ def test_counts_equal_the_library_at_every_prefix(spark):
 
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    counts = token_counts.token_counts(frame(spark, TEXTS), path, budget=5, keep_prefixes=True)
+    rng = random.Random(2)
+    mixed = ["".join(rng.choice("▁▁   ab,é漢\n🙂") for _ in range(rng.randrange(1, 12))) for _ in range(1500)]
+    texts = [*TEXTS, "漢字かな交じり文" * 40, "▁", "a▁ ", "▁ ▁b", "a▁  b", *mixed]
+    counts = token_counts.token_counts(frame(spark, texts), path, budget=5, keep_prefixes=True)
     for r in counts.withColumn("fit", token_counts.fitting(5)).collect():
-        data = (TEXTS[r.doc_id] or "").encode()
-        assert (r.n_bytes, r.n_tokens) == (len(data), len(library.encode(data.decode()))), TEXTS[r.doc_id]
-        for end, n in list(zip(r.word_ends, r.prefix_tokens))[:50]:
-            assert n == len(library.encode(data[:end].decode()))
-        assert r.fitting_bytes == r.fit or r.n_tokens <= 5
+        text = texts[r.doc_id] or ""
+        data = text.encode()
+        assert (r.n_bytes, r.n_tokens, r.fitting_bytes) == (len(data), len(library.encode(text)), r.fit), text
+        assert len(r.prefix_bytes) == r.n_tokens and (not data or r.prefix_bytes[-1] == len(data))
+        for n, end in list(enumerate(r.prefix_bytes, 1))[:50]:
+            assert len(library.encode(data[:end].decode())) <= n, (text, n)
+            after = data[end:].decode()[:1].encode()
+            if after and n < r.n_tokens and r.prefix_bytes[n] > end:
+                assert len(library.encode(data[: end + len(after)].decode())) > n - 1
 
 
 @needs_tokenizers
@@ -71,5 +78,9 @@ def test_the_classifier_learns_what_it_has_not_seen(spark):
     assert len(scored) == len(texts) and scored.score.between(0, 1).all()
     unseen = scored[scored.unseen & (scored.doc_id < 600)]
     assert ((unseen.score >= 0.7) == (unseen.doc_id % 2 == 1)).mean() > 0.95
+    alone = [quality_classifier.score(docs.where(F.col("doc_id") == i), weights).first().score for i in (1, 2, 605)]
+    assert alone == [scored.set_index("doc_id").score[i] for i in (1, 2, 605)]
+    backwards = quality_classifier.score(docs.coalesce(1).orderBy(F.desc("doc_id")), weights).toPandas()
+    assert backwards.set_index("doc_id").score.to_dict() == scored.set_index("doc_id").score.to_dict()
     untrained = quality_classifier.train(docs, labels.limit(0), "quality")
     assert set(quality_classifier.score(docs, untrained).toPandas().score) == {0.5}
