@@ -1,22 +1,29 @@
 """Find passages of benchmark items in documents, copied, edited or paraphrased.
 
-Every run of ``SEED_WORDS`` words of an item is a seed, common or not: an edit may leave any
-of them. A document that shares a seed with an item is compared with it by Smith-Waterman
-alignment of their words around the seeds, which tolerates replaced, added and missing
-words. Common seeds bring in many pairs. A passage cannot score more than the number of
+Every run of ``SEED_WORDS`` words of an item is a seed. A document that shares a seed with an
+item is compared with it by Smith-Waterman alignment of their words around the seeds, which
+tolerates replaced, added and missing words. A passage cannot score more than the number of
 the item's words found there, so most pairs are dropped by counting words, which loses none.
 
+Rare seeds find an item. Common seeds, which more than ``COMMON_SHARE`` of the documents and more than
+``COMMON_DOCS`` of them hold, would bring in many pairs for nothing. They are left out where an item can spare them: where even a passage with as
+many words replaced or left out as its score allows must still hold one of the rare seeds. Items
+with too many common seeds for that are looked up by all of theirs.
+
+An item counts as found at ``MIN_SCORE`` of its length, or at ``EXCERPT_WORDS`` words of it however long
+it is. Items of fewer than ``MIN_ITEM_WORDS`` words count only if a document holds all their
+words in a row, and those shorter than a seed match nothing: they stand in texts by chance.
+
 A passage of nine or more words that reaches ``MIN_SCORE`` with words replaced or left out
 always keeps a run of three. One with a word added after every second word does not, and
 is not found.
 
-Items are taken in blocks of ``ITEMS_PER_BLOCK``; each block is one pass over the documents,
-so a task's memory depends on neither table's size. Seeds and items travel with the
-task, documents are never shuffled.
+Items are taken in blocks of ``ITEMS_PER_BLOCK``; each block is two passes over the documents, one to
+count seeds and one to find passages, so a task's memory depends on neither table's size.
+Seeds and items travel with the task, documents are never shuffled.
 
-Defined cases: NULL and empty texts match nothing; items of fewer than ``MIN_ITEM_WORDS``
-words are too short to tell from chance and match nothing; repeated rows are reported
-each; an empty table on either side gives an empty result.
+Defined cases: NULL and empty texts match nothing; repeated rows are reported each; documents
+and items may have NULL keys; an empty table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,6 +42,9 @@ from auditlens.session import ship_package
 SEED_WORDS = 3
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.6
+EXCERPT_WORDS = 25
+COMMON_SHARE = 0.001
+COMMON_DOCS = 100
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 ITEMS_PER_BLOCK = 20_000
 
@@ -114,10 +124,10 @@ class _Items:
 
     def __init__(self, items: list[np.ndarray], min_score: float) -> None:
         self.words = items
-        self.size = np.array([len(w) for w in items], dtype=np.int64)
+        self.size = size = np.array([len(w) for w in items], dtype=np.int64)
         self.first = np.cumsum(self.size) - self.size
         # Rounding must not turn away a score that equals the threshold.
-        self.needed = min_score * self.size - 1e-9
+        self.needed = np.where(size < MIN_ITEM_WORDS, size, np.minimum(min_score * size, EXCERPT_WORDS)) - 1e-9
         #: Added words that a passage can have and still reach the score.
         self.reach = np.maximum((self.size - self.needed) / -GAP, 0).astype(np.int64)
         self.vocabulary, self.numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]), return_inverse=True)
@@ -125,6 +135,17 @@ class _Items:
         self.seeds = seeds[np.argsort(seeds["seed"], kind="stable")]
         self.hashes = np.ascontiguousarray(self.seeds["seed"])
 
+    def without_common(self, common: np.ndarray) -> None:
+        """Leave out ``common`` seeds, given by their hashes, of items that are found without them."""
+        is_common = np.isin(self.hashes, common)
+        item = self.seeds["item"]
+        # An edit costs a match and the penalty, and breaks up to SEED_WORDS runs.
+        edits = np.floor((self.size - self.needed) / (MATCH - MISMATCH))
+        surviving = self.size - SEED_WORDS + 1 - SEED_WORDS * edits
+        spared = np.bincount(item[is_common], minlength=len(self.size)) < surviving
+        kept = ~is_common | ~spared[item]
+        self.seeds, self.hashes = self.seeds[kept], self.hashes[kept]
+
     def possible(self, item: np.ndarray, passage: np.ndarray) -> np.ndarray:
         """Whether the words of a passage include enough of each item's to reach the score."""
         held = np.zeros(len(self.vocabulary) + 1, dtype=bool)
@@ -197,10 +218,32 @@ def _blocks(items: DataFrame) -> Iterator[pa.Table]:
     return (dealt.where(F.spark_partition_id() == p).toArrow() for p in range(parts))
 
 
+def _common_seeds(texts: DataFrame, seeds: np.ndarray) -> np.ndarray:
+    """Those of the ``seeds`` that many documents hold."""
+    seeds = np.unique(seeds)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = np.zeros(len(seeds), dtype=np.int64), 0
+        for batch in batches:
+            rows += batch.num_rows
+            for _, _, words in slices(batch.column(0)):
+                for _, seed, _ in _document_hits(words, words.hashes(lower=True), seeds):
+                    held[np.unique(seed)] += 1
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, some]), pa.array(np.r_[rows, held[some]])], ["seed", "docs"])
+
+    counts = texts.select("_text").mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs"))
+    counts = counts.toArrow()  # one row per seed of the block at most; number -1 counts the documents
+    seed, held = counts["seed"].to_numpy(), counts["docs"].to_numpy()
+    common = held > max(COMMON_DOCS, COMMON_SHARE * held[seed == -1].sum())
+    return seeds[seed[common & (seed >= 0)]]
+
+
 def _scan_block(texts: DataFrame, block: pa.Table, schema: str, min_score: float) -> DataFrame:
     item_keys = block.column(0).combine_chunks()
     items = _item_words(pa.chunked_array(block.column(1)).combine_chunks())
-    known = _Items([w if len(w) >= MIN_ITEM_WORDS else w[:0] for w in items], min_score)
+    known = _Items([w if len(w) >= SEED_WORDS else w[:0] for w in items], min_score)
+    known.without_common(_common_seeds(texts, known.hashes))
     names = [part.split(" ")[0] for part in schema.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +259,6 @@ def _scan_block(texts: DataFrame, block: pa.Table, schema: str, min_score: float
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    leaks = find_leaks(docs, benchmark, key, text, **options).select(F.col(key)).distinct()
-    return docs.join(leaks, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that hold no benchmark passage. Documents with a NULL key stand or fall together."""
+    leaks = find_leaks(docs, benchmark, key, text, **options).select(F.col(key).alias("_leaking")).distinct()
+    return docs.join(leaks, F.col(key).eqNullSafe(F.col("_leaking")), "left_anti")

@@ -1,8 +1,8 @@
 """Find licence notices in documents.
 
 Two scans work together. Named phrases ("apache license") are found word by word.
-Notices are found by an exact set-similarity join: a passage of up to ``SPAN`` words, line
-ends or not, matches a template when it holds at least ``MIN_CONTAINMENT`` of the template's
+Notices are found by an exact set-similarity join: a passage of up to twice the longest
+template's words, line ends or not, matches a template when it holds at least ``MIN_CONTAINMENT`` of the template's
 distinct words. Texts are compared in overlapping blocks, so every such passage lies
 whole in one. Words are ordered by how many documents hold them, rarest first; a block and a
 template can only reach the threshold if their prefixes in that order share a word (prefix
@@ -11,7 +11,8 @@ the first shared one (positional filter). Candidates are then counted exactly, s
 filters save work and lose no match.
 
 Templates resemble each other, so one notice can match several. Of the matches that share
-a word of the text, the best stays; all others are kept.
+a word of the text, the best stays; all others are kept. This is settled within stretches of the
+text and then across their borders, so that the work grows with a text's length, not its square.
 
 Only Spark's built-in functions run, and the texts are read once. Words that no
 template holds cannot add to an overlap, so each text is reduced to its template
@@ -59,8 +60,8 @@ TEMPLATES = {
     "all rights reserved no part may be reproduced without written permission": "all-rights-reserved",
 }
 MIN_CONTAINMENT = 0.8
-#: A notice's words stand within so many words of the text: about twice the longest template.
-SPAN = 40
+#: Matches are first settled within stretches of so many times the passage length.
+STRETCH = 16
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -126,6 +127,7 @@ def scan(
     known = [Template(tuple(dict.fromkeys(t.split())), label) for t, label in templates.items()]
     vocabulary = sorted({w for t in known for w in t.words})
     least = min(t.needed(containment) for t in known)
+    span = 2 * max(len(t.split()) for t in templates)
     folder = new_work_dir(spark, "license-scan")
     (
         docs.select(
@@ -142,7 +144,7 @@ def scan(
         measured.select(F.explode(F.array_distinct("marks.word")).alias("word")).groupBy("word").count().collect()
     )
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    best = _matches(_blocks(measured, least), known, order, containment, least)
+    best = _matches(_blocks(measured, least, span), known, order, containment, least, span)
 
     base = F.concat(*[F.col(f"`{label}`") for label in PHRASES.values()])
     base_labels = [F.when(F.size(F.col(f"`{label}`")) > 0, F.lit(label)) for label in PHRASES.values()]
@@ -160,19 +162,19 @@ def scan(
     )
 
 
-def _blocks(measured: DataFrame, least: int) -> DataFrame:
-    """Runs of template words, each overlapping the next by ``SPAN``, that have enough distinct ones."""
-    last = F.floor(F.greatest(F.size("marks") - 1, F.lit(0)) / SPAN).cast("int")
-    runs = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice("marks", b * SPAN + 1, F.lit(2 * SPAN)))
+def _blocks(measured: DataFrame, least: int, span: int) -> DataFrame:
+    """Runs of template words, each overlapping the next by ``span``, that have enough distinct ones."""
+    last = F.floor(F.greatest(F.size("marks") - 1, F.lit(0)) / span).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice("marks", b * span + 1, F.lit(2 * span)))
     blocks = measured.select("row", F.posexplode(runs).alias("block", "marks"))
     return blocks.where(F.size(F.array_distinct("marks.word")) >= least)
 
 
-def _places(marks: Column, template_words: Column) -> Column:
-    """For each place where a template's words may begin: the places of all its words found within ``SPAN``."""
+def _places(marks: Column, template_words: Column, span: int) -> Column:
+    """For each place where a template's words may begin: the places of all its words found within ``span``."""
 
     def used(begin: Column) -> Column:
-        near = lambda m: (m["at"] >= begin["at"]) & (m["at"] < begin["at"] + SPAN)
+        near = lambda m: (m["at"] >= begin["at"]) & (m["at"] < begin["at"] + span)
         first = lambda word: F.array_min(F.transform(F.filter(marks, lambda m: near(m) & (m["word"] == word)), lambda m: m["at"]))
         return F.array_compact(F.transform(template_words, first))
 
@@ -189,7 +191,15 @@ def _best_of_each_place(matches: Column) -> Column:
     )
 
 
-def _matches(blocks: DataFrame, known: list[Template], order: list[str], containment: float, least: int) -> DataFrame:
+def _settled(matches: DataFrame, by: Column) -> DataFrame:
+    """The matches that stay once those with the same row and ``by`` are settled."""
+    grouped = matches.groupBy("row", by.alias("by")).agg(F.collect_set("match").alias("matches"))
+    return grouped.select("row", F.explode(_best_of_each_place(F.col("matches"))).alias("match"))
+
+
+def _matches(
+    blocks: DataFrame, known: list[Template], order: list[str], containment: float, least: int, span: int
+) -> DataFrame:
     """Per document row, the labels of the notices it holds and the best containment."""
     place = {w: i for i, w in enumerate(order)}
     prefixes, leading = [], set()
@@ -226,11 +236,17 @@ def _matches(blocks: DataFrame, known: list[Template], order: list[str], contain
         "label",
         "used",
     )
-    return (
-        candidates.select("row", "label", "needed", "template_words", F.explode(_places(F.col("marks"), F.col("template_words"))).alias("used"))
+    places = _places(F.col("marks"), F.col("template_words"), span)
+    found = (
+        candidates.select("row", "label", "needed", "template_words", F.explode(places).alias("used"))
         .where(F.size("used") >= F.col("needed"))
-        .groupBy("row")
-        .agg(F.collect_set(match).alias("matches"))
-        .select("row", _best_of_each_place(F.col("matches")).alias("best"))
-        .select("row", F.col("best.label").alias("notice_labels"), F.array_max("best.share").alias("share"))
+        .select("row", match.alias("match"))
     )
+    stretch = STRETCH * span
+    begin = F.array_min("match.used")
+    within = _settled(found, F.floor(begin / stretch))
+    # A passage is shorter than ``span``, so only those this close to a border can meet across it.
+    border = F.floor((begin + span) / stretch)
+    near = F.pmod(begin + span, F.lit(stretch)) < 2 * span
+    kept = within.where(~near).unionByName(_settled(within.where(near), border))
+    return kept.groupBy("row").agg(F.collect_set("match.label").alias("notice_labels"), F.max("match.share").alias("share"))

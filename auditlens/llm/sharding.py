@@ -27,12 +27,17 @@ Tree = dict[str, dict[str, dict[int, float]]]
 BINS = 4096
 
 
-def balanced_tree(shards: int = 8, per_rack: int = 2, racks_per_region: int = 2) -> Tree:
-    """Equal shards, filled into racks and regions in order."""
+def balanced_tree(shards: int = 8, per_rack: int = 2, racks_per_region: int = 2, planned: int = 8) -> Tree:
+    """Equal shards. The ``planned`` first ones fill racks and regions; more are added one at a time.
+
+    Beyond ``planned``, a tree of one more shard therefore takes rows only into that shard.
+    """
     tree: Tree = {}
-    for s in range(shards):
+    for s in range(min(shards, planned)):
         rack = s // per_rack
         tree.setdefault(f"region{rack // racks_per_region}", {}).setdefault(f"rack{rack}", {})[s] = 1.0
+    for _ in range(planned, shards):
+        tree = with_new_shard(tree)
     return tree
 
 
@@ -71,19 +76,18 @@ def shard_of(key: Column, tree: Tree) -> Column:
 
 def assign(rows: DataFrame, key: str, tree: Tree, bins: int = BINS) -> DataFrame:
     """The rows with ``shard`` and a gapless ``slot`` in it, replacing columns of these names."""
-    placed = rows.withColumns(
-        {"shard": shard_of(F.col(key), tree), "_bin": F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(bins))}
-    )
-    before = Window.partitionBy("shard").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    others = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]
+    bin_of = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(bins))
+    placed = rows.select(F.struct(*others).alias("row"), F.col(key).alias("key"), shard_of(F.col(key), tree).alias("shard"), bin_of.alias("bin"))
+    before = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        placed.groupBy("shard", "_bin")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("shard", "_bin", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+        placed.groupBy("shard", "bin")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("shard", "bin", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("shard", "_bin").orderBy(key)
+    within = Window.partitionBy("shard", "bin").orderBy("key")
     return (
-        placed.withColumn("_place", F.row_number().over(within) - 1)
-        .join(starts, ["shard", "_bin"])
-        .withColumn("slot", F.col("_start") + F.col("_place"))
-        .select(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")], "shard", "slot")
+        placed.withColumn("place", F.row_number().over(within) - 1)
+        .join(starts, ["shard", "bin"])
+        .select("row.*", "shard", (F.col("start") + F.col("place")).alias("slot"))
     )

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from auditlens.llm import decontamination, line_dedup, near_dedup, substring_dedup
 from tests.llm.documents import ODD, frame, prose
@@ -107,3 +108,29 @@ def test_edited_items_match_an_alignment_of_all_pairs(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_leaks(frame(spark, texts), benchmark).collect()
     assert len(expected) > 370 and {(r.doc_id, r.item_id): r.score for r in found} == expected
+
+
+def test_short_items_count_whole_and_long_ones_by_excerpts(spark):
+    short, long = "seven words stand here in a row", prose(80, 5)
+    benchmark = spark.createDataFrame([(0, short), (1, long), (None, prose(30, 6)), (3, "two words")], "item_id long, text string")
+    half = " ".join(long.split()[20:60])
+    texts = [f"x {short.upper()} y", "seven words stand here in some row", f"{prose(90, 7)} {half} z", prose(30, 6), "two words"]
+    docs = frame(spark, texts, ids=[0, 1, 2, None, 4])
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(0, 0, 1.0), (2, 1, 0.5), (None, None, 1.0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {1, 4}
+
+
+def test_common_seeds_are_left_out_only_where_rare_ones_suffice(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "COMMON_DOCS", 10)
+    common = "in the end of the day"
+    some, only = f"{prose(34, 8)} {common}", " ".join([common] * 3)
+    benchmark = spark.createDataFrame([(0, some), (1, only)], "item_id long, text string")
+    items = decontamination._Items(decontamination._item_words(pa.array([some, only])), decontamination.MIN_SCORE)
+    texts = [f"{prose(20, 900 + i)} {common}" for i in range(40)] + [_edited(some, 9, i) for i in range(9)] + [only]
+    docs = frame(spark, texts)
+    before = len(items.hashes)
+    items.without_common(decontamination._common_seeds(docs.select(F.col("text").alias("_text")), items.hashes))
+    assert before - len(items.hashes) == 4 and (items.seeds["item"] == 1).sum() == 16
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, 0) for i in range(40, 49)} | {(49, 1)}

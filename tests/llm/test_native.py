@@ -85,6 +85,31 @@ def test_every_containment_above_the_threshold_is_found(spark):
         assert (found[i] >= 0.8) == (best >= 0.8) and (best < 0.8 or found[i] == pytest.approx(best)), text
 
 
+def test_templates_of_any_length_match_their_copies(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    found = license_scan.scan(frame(spark, [f"before {long} after"]), templates=license_scan.TEMPLATES | {long: "long"}).first()
+    assert (found.labels, found.score) == ("long", 1.0)
+
+
+def test_notices_are_settled_across_the_borders_of_stretches(spark):
+    """Each text holds one notice, which lies elsewhere in each and also resembles other templates."""
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    texts = [f"{'x ' * (600 + i)}{notice} y" for i in range(0, 60, 3)]
+    found = license_scan.scan(frame(spark, texts)).collect()
+    assert {(r.labels, r.score) for r in found} == {("gpl,gpl-3.0", 1.0)}
+
+
+def test_added_shards_take_rows_only_into_themselves(spark):
+    keys = spark.range(20_000)
+    placed = keys.select(*(sharding.shard_of(F.col("id"), sharding.balanced_tree(n)).alias(f"of{n}") for n in range(8, 13))).toPandas()
+    for n in range(9, 13):
+        moved = placed[f"of{n}"] != placed[f"of{n - 1}"]
+        assert set(placed[f"of{n}"][moved]) == {n - 1} and 20_000 / n * 0.8 < moved.sum() < 20_000 / n * 1.2
+    clashing = keys.select("id", *(F.lit(-1).alias(c) for c in ("bin", "start", "rows", "place", "key", "row", "slot", "_start")))
+    out = sharding.assign(clashing, "id", sharding.balanced_tree(8)).toPandas()
+    assert (out[["bin", "start", "rows", "place", "key", "row", "_start"]] == -1).all(axis=None) and out.slot.min() == 0
+
+
 def test_shards_are_even_and_a_new_one_only_takes(spark):
     tree = sharding.balanced_tree(8)
     rows = spark.range(20_000).withColumn("grown", sharding.shard_of(F.col("id"), sharding.with_new_shard(tree)))
