@@ -171,12 +171,15 @@ def _blocks(measured: DataFrame, least: int, span: int) -> DataFrame:
 
 
 def _places(marks: Column, template_words: Column, span: int) -> Column:
-    """For each place where a template's words may begin: the places of all its words found within ``span``."""
+    """For each template word in the text: that word, and the places of all the template's words from there on.
+
+    Only the first place of each word counts, and none beyond ``span``.
+    """
 
     def used(begin: Column) -> Column:
         near = lambda m: (m["at"] >= begin["at"]) & (m["at"] < begin["at"] + span)
         first = lambda word: F.array_min(F.transform(F.filter(marks, lambda m: near(m) & (m["word"] == word)), lambda m: m["at"]))
-        return F.array_compact(F.transform(template_words, first))
+        return F.struct(begin["word"].alias("begin"), F.array_compact(F.transform(template_words, first)).alias("used"))
 
     return F.transform(F.filter(marks, lambda m: F.array_contains(template_words, m["word"])), used)
 
@@ -214,6 +217,7 @@ def _matches(
                     F.lit(len(words) - i).alias("template_left"),
                     F.lit(needed).alias("needed"),
                     F.array(*map(F.lit, words)).alias("template_words"),
+                    F.lit(t.words[0]).alias("opening"),
                     F.lit(t.label).alias("label"),
                 )
             )
@@ -233,12 +237,13 @@ def _matches(
         (F.size("used") / size).alias("share"),
         size.alias("size"),
         (F.array_min("used") - F.array_max("used")).alias("closeness"),
+        (F.col("begin") == F.col("opening")).alias("in_order"),
         "label",
         "used",
     )
     places = _places(F.col("marks"), F.col("template_words"), span)
     found = (
-        candidates.select("row", "label", "needed", "template_words", F.explode(places).alias("used"))
+        candidates.select("row", "label", "needed", "template_words", "opening", F.inline(places))
         .where(F.size("used") >= F.col("needed"))
         .select("row", match.alias("match"))
     )

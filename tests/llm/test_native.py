@@ -97,6 +97,8 @@ def test_notices_are_settled_across_the_borders_of_stretches(spark):
     texts = [f"{'x ' * (600 + i)}{notice} y" for i in range(0, 60, 3)]
     found = license_scan.scan(frame(spark, texts)).collect()
     assert {(r.labels, r.score) for r in found} == {("gpl,gpl-3.0", 1.0)}
+    repeated = license_scan.scan(frame(spark, ["Licensed under the Apache License, Version 2.0. " * 300])).first()
+    assert (repeated.labels, repeated.n_base) == ("apache,apache-2.0", 300)
 
 
 def test_added_shards_take_rows_only_into_themselves(spark):
