@@ -53,10 +53,12 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
         F.when(F.max("short"), min_sites * SHORT_LINE_FACTOR).otherwise(min_sites).alias("needed"),
     )
-    spread = spread.where(F.col("sites") >= F.col("needed") * (1 - SKETCH_ERROR))
+    spread = stored(spread.where(F.col("sites") >= F.col("needed") * (1 - SKETCH_ERROR)), "widespread-lines")
     clear = F.col("sites") > F.col("needed") * (1 + SKETCH_ERROR)
+    near = sent_if_small(spread.where(~clear).select("line", "needed"), SENT_LINES)
+    # Tasks pick out these lines and drop repeats of a line and site before anything is shuffled.
     exact = (
-        lines.join(spread.where(~clear).select("line", "needed"), "line")
+        lines.join(near, "line")
         .select("line", "needed", "site")
         .distinct()
         .groupBy("line", "needed")

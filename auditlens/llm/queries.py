@@ -70,7 +70,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that many sources share."""
-    return line_dedup.remove_boilerplate(raw(spark, data_dir, "documents"))
+    cleaned = line_dedup.remove_boilerplate(raw(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
