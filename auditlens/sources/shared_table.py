@@ -31,8 +31,11 @@ import datetime as _dt
 import importlib
 import io
 import json
+import shutil
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -44,13 +47,20 @@ SOURCE_NAME = "auditlens_share"
 #: How object stores answer a signed URL that has expired.
 EXPIRED_STATUS = (400, 401, 403)
 
+#: A download is passed on to disk in parts of this size.
+COPIED_BYTES = 8 << 20
+
 
 class SharingError(RuntimeError):
     """A sharing request failed; the message never holds a token or a signed URL."""
 
 
-def http_transport(method: str, url: str, token: str | None, body: bytes | None) -> tuple[int, bytes]:
-    """Default transport: one HTTPS request with a bearer token."""
+def http_transport(method: str, url: str, token: str | None, body: bytes | None) -> tuple[int, bytes | BinaryIO]:
+    """Default transport: one HTTPS request with a bearer token.
+
+    A data file is copied to the task's disk in small parts and returned open, so that its
+    size does not matter to the task's memory; it is gone once closed.
+    """
     import urllib.error
     import urllib.request
 
@@ -61,7 +71,12 @@ def http_transport(method: str, url: str, token: str | None, body: bytes | None)
         request.add_header("Content-Type", "application/json; charset=utf-8")
     try:
         with urllib.request.urlopen(request, timeout=120) as reply:
-            return reply.status, reply.read()
+            if method != "GET":
+                return reply.status, reply.read()
+            file = tempfile.TemporaryFile()
+            shutil.copyfileobj(reply, file, COPIED_BYTES)
+            file.seek(0)
+            return reply.status, file
     except urllib.error.HTTPError as err:
         return err.code, b""
 
@@ -180,7 +195,7 @@ class SharedTableReader(DataSourceReader):
                 status, body = transport("GET", url, None, None)
         if status // 100 != 2:
             raise SharingError(f"file download failed with status {status}")
-        file = pq.ParquetFile(io.BytesIO(body))
+        file = pq.ParquetFile(io.BytesIO(body) if isinstance(body, bytes) else body)
         wanted = [name for name in self.schema.fieldNames() if name in file.schema_arrow.names]
         values = dict(partition.partition_values)
         for group in range(file.num_row_groups):

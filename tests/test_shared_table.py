@@ -1,12 +1,17 @@
 """Reading a shared table through the data source, with a local stand-in for the server."""
 
+import io
 import json
 import os
 import tempfile
+import urllib.error
+import urllib.request
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from auditlens.sources import shared_table
 from auditlens.sources.shared_table import SharingError, register_source
 
 # A made-up token for the test only.
@@ -105,3 +110,41 @@ def test_a_task_asks_for_a_new_url_when_its_own_has_expired(spark, sf001):
         handle.write(reply.replace('.parquet"', '.parquet?expired"'))
     expected = spark.read.parquet(os.path.join(sf001, "audit_log.parquet"))
     assert reader.load().count() == expected.count()
+
+
+def test_files_are_read_over_http_in_small_parts(spark, monkeypatch):
+    """A made-up server behind the standard library's opener: one table query, then one signed URL."""
+    table = pa.table({"event_id": [f"e{i}" for i in range(5000)], "n": range(5000)})
+    stored = io.BytesIO()
+    pq.write_table(table, stored, row_group_size=1000)
+    schema = spark.createDataFrame([], "event_id string, n long").schema
+    reply = json.dumps({"metaData": {"schemaString": schema.json()}}) + "\n" + json.dumps({"file": {"url": "https://store/f?sig=x", "id": "f"}})
+    requests, parts = [], []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def read(self, size=-1):
+            parts.append(size)
+            return super().read(size)
+
+    def urlopen(request, timeout):
+        requests.append((request.get_method(), request.full_url, request.get_header("Authorization")))
+        if request.full_url.endswith("gone"):
+            raise urllib.error.HTTPError(request.full_url, 404, "gone", {}, None)
+        return Reply(reply.encode() if request.get_method() == "POST" else stored.getvalue())
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(shared_table, "COPIED_BYTES", 4096)
+    profile = os.path.join(tempfile.mkdtemp(prefix="share-"), "config.share")
+    with open(profile, "w") as handle:
+        json.dump({"shareCredentialsVersion": 1, "bearerToken": TOKEN, "endpoint": "https://server/api"}, handle)
+    reader = shared_table.SharedTableReader({"profile": profile, "share": "s", "schema": "d", "table": "t"}, schema)
+    (partition,) = reader.partitions()
+    assert pa.Table.from_batches(reader.read(partition)).equals(table)
+    assert requests == [
+        ("POST", "https://server/api/shares/s/schemas/d/tables/t/query", f"Bearer {TOKEN}"),
+        ("GET", "https://store/f?sig=x", None),
+    ]
+    assert set(parts[1:]) == {4096}
+    assert shared_table.http_transport("GET", "https://store/gone", None, None) == (404, b"")
