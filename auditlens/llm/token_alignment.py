@@ -10,7 +10,8 @@ token to its twin in B. Links between twins are counted in a vector with one num
 token, and only the other pairs are counted by the pair and shuffled.
 
 Texts are cut before spaces that follow a visible character. Neither tokenizer joins bytes
-across such a cut, so a distinct stretch is encoded and aligned once while it is remembered.
+across such a cut, so a distinct stretch is encoded once while it is remembered. Whole runs of
+texts are then aligned at once, from the places where their tokens end.
 
 To look pairs up, tasks are sent the counts of the most common ones, at most ``SENT_PAIRS``.
 A pair that is not among them is joined by the pair; it is rare, so no task gets many.
@@ -23,8 +24,8 @@ gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,11 @@ SENT_PAIRS = 2_000_000
 #: Pairs that a task gathers before it passes their counts on.
 HELD_PAIRS = 4_000_000
 #: Distinct stretches that a Python process remembers.
-KNOWN_STRETCHES = 1_000_000
+KNOWN_STRETCHES = 500_000
 
-_NEW = 1 << 31
+#: Marks a remembered id as one of tokenizer B, and a stretch that it does not keep as it is.
+_IN_B = 1 << 31
+_UNREADABLE = (1 << 32) - 1
 
 
 def _no_cut_after() -> np.ndarray:
@@ -109,70 +112,93 @@ def piece_bytes(model, i: int) -> bytes:
     return b"" if model.is_control(i) or model.is_unknown(i) else piece.replace("▁", " ").encode()
 
 
-def link(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, list[int]] | None:
-    """The groups of two token lists as text, and their links; None if the bytes differ.
-
-    Links come as A id, B id in turn, in order. An id has its highest bit set where
-    it begins a new token rather than going on with the one of the link before.
-    """
-    if b"".join([a_bytes[i] for i in a]) != b"".join([b_bytes[j] for j in b]):
-        return None
-    ends = zip(accumulate([len(a_bytes[i]) for i in a]), accumulate([len(b_bytes[j]) for j in b]))
-    if len(a) == len(b) and all(x == y for x, y in ends):
-        return ";".join([f"{i}|{j}" for i, j in zip(a, b)]), [x | _NEW for pair in zip(a, b) for x in pair]
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    new_a = new_b = _NEW
-    while True:
-        links += (a[i] | new_a, b[j] | new_b)
-        a_done, b_done = a_end <= b_end, b_end <= a_end
-        i, j = i + a_done, j + b_done
-        if a_done and b_done:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a):
-                return ";".join(groups), links
-        if a_done:
-            a_end += len(a_bytes[a[i]])
-        if b_done:
-            b_end += len(b_bytes[b[j]])
-        new_a, new_b = _NEW * a_done, _NEW * b_done
+def _digits(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every number below ``size`` as its decimal digits, one row per place from the left, and its length."""
+    texts = np.arange(size).astype("S10").view(np.uint8).reshape(size, 10)
+    return np.ascontiguousarray(texts.T), (texts > 0).sum(axis=1)
 
 
 class _Aligner:
-    """Aligns stretches, each distinct one once while it is remembered."""
+    """Encodes stretches, each distinct one once while it is remembered, and aligns their tokens."""
 
     def __init__(self, tokenizers: Tokenizers):
         self.tokenizers = tokenizers
-        self.texts: list[str | None] = []
         self.vocabulary = Vocabulary(self._encode, KNOWN_STRETCHES)
+        self.a_size, self.b_size = (np.array(list(map(len, t))) for t in (tokenizers.a_bytes, tokenizers.b_bytes))
+        self.digits, self.n_digits = _digits(max(len(self.a_size), len(self.b_size)))
 
     def _encode(self, stretches: list[str]) -> list[list[int]]:
-        """Each stretch's number in ``texts``, then its links."""
-        if not self.vocabulary.used:  # nothing is remembered any more
-            self.texts.clear()
-        t, out = self.tokenizers, []
-        for a, b in zip(*t.encode(stretches)):
-            text, links = link(a, b, t.a_bytes, t.b_bytes) or (None, [])
-            out.append([len(self.texts), *links])
-            self.texts.append(text)
-        return out
-
-    def align(self, words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Each text's groups, and all links with their text's index; unreadable texts have none."""
+        """Each stretch's A ids, then its B ids with the highest bit set; ``_UNREADABLE`` if B changes it."""
+        piece = self.tokenizers.b_bytes.__getitem__
+        return [
+            a + [j | _IN_B for j in b] if b"".join(map(piece, b)) == s.encode() else [_UNREADABLE]
+            for s, a, b in zip(stretches, *self.tokenizers.encode(stretches))
+        ]
+
+    def align(self, words: Words) -> Aligned:
+        """Align the tokens of several texts."""
         text = lambda i: words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace")
         places, sizes = self.vocabulary.look_up(words.hashes(), text)
-        pool = self.vocabulary.pool
-        groups = list(map(self.texts.__getitem__, pool[places].tolist()))
-        edges = words.first.tolist()
-        groups = [groups[i:j] for i, j in zip(edges, edges[1:])]
-        readable = np.array([None not in g for g in groups], dtype=bool)
-        texts = [";".join(g) if ok else "" for g, ok in zip(groups, readable)]
-        owner = np.repeat(np.arange(len(groups)), words.counts())
-        places, sizes, owner = (x[readable[owner]] for x in (places, sizes.astype(np.int64) - 1, owner))
-        at = np.arange(sizes.sum()) + np.repeat(places + 1 - np.cumsum(sizes) + sizes, sizes)
-        return texts, pool[at].reshape(-1, 2), np.repeat(owner, sizes // 2)
+        sizes = sizes.astype(np.int64)
+        ids = self.vocabulary.pool[np.arange(sizes.sum()) + np.repeat(places - np.cumsum(sizes) + sizes, sizes)]
+        n = len(words.first) - 1
+        owner = np.repeat(np.repeat(np.arange(n), words.counts()), sizes)
+        readable = np.bincount(owner[ids == _UNREADABLE], minlength=n) == 0
+        ids, owner = ids[readable[owner]], owner[readable[owner]]
+        in_b = ids >= _IN_B
+        a, b = ids[~in_b].astype(np.int64), (ids[in_b] & (_IN_B - 1)).astype(np.int64)
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        # Both tokenizers' bytes are the same, so each place where a token ends closes one link.
+        ends = np.zeros(a_end[-1] + 1 if len(a) else 0, dtype=bool)
+        ends[a_end] = ends[b_end] = True
+        end = np.flatnonzero(ends)
+        a_at, b_at = np.searchsorted(a_end, end), np.searchsorted(b_end, end)
+        closes = (a_end[a_at] == end) & (b_end[b_at] == end)
+        a_owner = owner[~in_b]
+        texts = self._groups(a, b, a_at[closes] + 1, b_at[closes] + 1, a_owner, n)
+        count = lambda owners: np.bincount(owners, minlength=n)
+        link_owner = a_owner[a_at]
+        return Aligned(texts, count(a_owner), count(owner[in_b]), count(link_owner[closes]), a[a_at], b[b_at], link_owner)
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_upto: np.ndarray, b_upto: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+        """Each text's groups written out; group g ends before A token ``a_upto[g]`` and B token ``b_upto[g]``."""
+        a_group = np.repeat(np.arange(len(a_upto)), np.diff(a_upto, prepend=0))
+        b_group = np.repeat(np.arange(len(b_upto)), np.diff(b_upto, prepend=0))
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + np.r_[0, b_upto][a_group]] = a
+        order[np.arange(len(b)) + a_upto[b_group]] = b
+        length = self.n_digits[order]
+        start = np.cumsum(length + 1) - length - 1
+        out = np.full(length.sum() + len(order), ord(","), dtype=np.uint8)
+        for k in range(length.max(initial=0)):
+            long = length > k
+            out[start[long] + k] = self.digits[k][order[long]]
+        after = start + length
+        last = a_upto + b_upto - 1
+        out[after[a_upto + np.r_[0, b_upto[:-1]] - 1] if len(last) else last] = ord("|")
+        out[after[last]] = ord(";")
+        # A text ends with its last group, whose closing mark is left out.
+        text_last = last[np.searchsorted(owner[a_upto - 1], np.arange(n), side="right") - 1] if len(last) else np.zeros(n, np.int64)
+        has = np.bincount(owner, minlength=n) > 0
+        edges = np.zeros(n + 1, dtype=np.int64)
+        edges[1:][has] = after[text_last[has]] + 1
+        edges = np.maximum.accumulate(edges)
+        out = np.delete(out, edges[1:][has] - 1)
+        edges[1:] -= np.cumsum(has)
+        return pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(edges), pa.py_buffer(out)]).cast(pa.string())
+
+
+@dataclass(frozen=True)
+class Aligned:
+    """Several texts' groups and token numbers, and every link with its text's index."""
+
+    groups: pa.Array
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    owner: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -181,10 +207,6 @@ def _aligner(*models: str | bytes) -> _Aligner:
     return _Aligner(Tokenizers(*models))
 
 
-def _per_text(n: int, owner: np.ndarray, what: np.ndarray | None = None) -> pa.Array:
-    return pa.array(np.bincount(owner, what, n).astype(np.int64))
-
-
 def _lists(n: int, owner: np.ndarray, values: np.ndarray) -> pa.Array:
     """Values as one list per text; they stand in the order of their texts."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)), pa.array(values))
@@ -214,21 +236,16 @@ def align(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text:
             i = 0
             while i < batch.num_rows:
                 j = max(i + 1, int(np.searchsorted(start, start[i] + SLICE_BYTES, side="right")) - 1)
-                texts, links, owner = aligner.align(stretches(data[start[i] : start[j]], start[i : j + 1] - start[i], _NO_CUT_AFTER))
-                n, begins = j - i, links >= _NEW
-                a, b = (links & (_NEW - 1)).astype(np.int64).T
-                order = np.lexsort((b, a, owner))
-                a, b, who = a[order], b[order], owner[order]
-                first = np.flatnonzero(np.r_[True, (np.diff(a) != 0) | (np.diff(b) != 0) | (np.diff(who) != 0)][: len(a)])
-                times = np.diff(np.r_[first, len(a)])
+                found = aligner.align(stretches(data[start[i] : start[j]], start[i : j + 1] - start[i], _NO_CUT_AFTER))
+                n, pairs = j - i, found.owner << 40 | found.a << 20 | found.b
+                pairs, times = np.unique(pairs, return_counts=True)
+                lists = pairs >> 20 & 0xFFFFF, pairs & 0xFFFFF, times
+                numbers = found.n_a, found.n_b, found.n_groups, np.bincount(found.owner, minlength=n)
                 columns = [
                     batch.column(0).slice(i, n),
-                    _per_text(n, owner, begins[:, 0]),
-                    _per_text(n, owner, begins[:, 1]),
-                    _per_text(n, owner, begins.all(axis=1)),
-                    _per_text(n, owner),
-                    pa.array(texts, pa.string()),
-                    *(_lists(n, who[first], x.astype(np.int32)) for x in (a[first], b[first], times)),
+                    *(pa.array(x.astype(np.int64)) for x in numbers),
+                    found.groups,
+                    *(_lists(n, pairs >> 40, x.astype(np.int32)) for x in lists),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [key, *_ALIGNED])
                 i = j

@@ -154,6 +154,8 @@ def slices(
 
 def stretches(data: np.ndarray, text_start: np.ndarray, no_cut_after: np.ndarray) -> Words:
     """Cut texts before each space, unless ``no_cut_after`` holds for the byte before it. Every byte stays."""
-    cut = np.flatnonzero((data[1:] == 0x20) & ~no_cut_after[data[:-1]]) + 1
-    start = np.union1d(cut, text_start[:-1][np.diff(text_start) > 0])
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = (data[1:] == 0x20) & ~no_cut_after[data[:-1]]
+    begins[text_start[:-1][np.diff(text_start) > 0]] = True
+    start = np.flatnonzero(begins)
     return Words(data, text_start, start, np.r_[start[1:], len(data)][: len(start)], np.searchsorted(start, text_start))
