@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.operators.detections import detection_results, select_detections
 from auditlens.operators.search import search
 from auditlens.plans.tables import audit_log, raw
 from auditlens.session import new_work_dir
 from auditlens.sinks.files import export_csv, read_csv_export, report_blocks, write_report
+from auditlens.sinks.ocsf import export_ocsf, read_ocsf
 
 MONITOR_AS_OF = "2024-12-01 00:30:00"
 
@@ -40,3 +42,30 @@ def export_detection_csv(spark: SparkSession, data_dir: str, selection: int, pat
 
 def monitor_export_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_detection_csv(spark, data_dir, 1, new_work_dir(spark, "monitor-export"))
+
+
+def siem_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log as OCSF JSON lines, read back with one column per mapped field."""
+    path = new_work_dir(spark, "siem-export")
+    export_ocsf(raw(spark, data_dir, "audit_log"), path)
+    fields = [
+        "metadata.uid",
+        "class_uid",
+        "category_uid",
+        "activity_id",
+        "type_uid",
+        "severity_id",
+        "activity_name",
+        "time",
+        "status_id",
+        "status_detail",
+        "api.operation",
+        "api.service.name",
+        "api.response.code",
+        "actor.user.name",
+        "src_endpoint.ip",
+        "unmapped.account_id",
+        "unmapped.workspace_id",
+        "unmapped.request_params",
+    ]
+    return read_ocsf(spark, path).select(*(F.col(f).alias(f.replace(".", "_")) for f in fields))
