@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from auditlens.operators.search import search
 from auditlens.plans.tables import audit_log, raw
 from auditlens.session import new_work_dir
 from auditlens.sinks.files import export_csv, read_csv_export, report_blocks, write_report
+from auditlens.sinks.landing import read_table
 from auditlens.sinks.ocsf import export_ocsf, read_ocsf
+from auditlens.sinks.pseudonyms import write_pseudonymised
 
 MONITOR_AS_OF = "2024-12-01 00:30:00"
 
@@ -69,3 +73,11 @@ def siem_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "unmapped.request_params",
     ]
     return read_ocsf(spark, path).select(*(F.col(f).alias(f.replace(".", "_")) for f in fields))
+
+
+def pseudonymised_copy_job(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The log's pseudonymised copy; without a secret it gets one of its own, which is then forgotten."""
+    log = raw(spark, data_dir, "audit_log")
+    path = new_work_dir(spark, "pseudonymised")
+    write_pseudonymised(log, path, secret or secrets.token_hex(32))
+    return read_table(spark, path, log.schema)
