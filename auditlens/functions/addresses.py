@@ -2,13 +2,13 @@
 
 ``address_key`` turns an address text into a key of fixed width that sorts like the address:
 ``4`` and 8 hex digits for IPv4, ``6`` and 32 for IPv6. A network is then a range of keys.
-Everything runs inside Spark's generated code, so it can filter a scan.
+All of it is made of Spark's own expressions.
 """
 
 from __future__ import annotations
 
 import ipaddress
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -22,6 +22,11 @@ _GROUPS = r"(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*)?"
 _MAPPED = "0" * 20 + "ffff"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _ipv4_digits(text: Column) -> Column:
     octets = F.split(text, r"\.")
     return F.lower(F.concat(*(F.lpad(F.hex(F.get(octets, F.lit(i)).try_cast("bigint")), 2, "0") for i in range(4))))
@@ -37,7 +42,11 @@ def _ipv6_digits(text: Column) -> Column:
     """The 32 hex digits of an IPv6 address, NULL for other text."""
     tail = _ipv4_digits(F.regexp_extract(text, rf":({_IPV4})\z", 1))
     head = F.regexp_extract(text, rf"^(.*:){_IPV4}\z", 1)
-    text = F.when(head != "", F.concat(head, F.substring(tail, 1, 4), F.lit(":"), F.substring(tail, 5, 4))).otherwise(text)
+    spelt_out = F.concat(head, F.substring(tail, 1, 4), F.lit(":"), F.substring(tail, 5, 4))
+    return _once(F.when(text.contains("."), spelt_out).otherwise(text), _groups_in_full)
+
+
+def _groups_in_full(text: Column) -> Column:
     shortened = text.contains("::")
     left = _group_digits(F.substring_index(text, "::", 1))
     right = F.when(shortened, _group_digits(F.substring_index(text, "::", -1))).otherwise("")
@@ -53,11 +62,13 @@ def address_key(text: Column) -> Column:
     IPv4-mapped IPv6 address gets the key of its IPv4 address. Text with a zone
     (``fe80::1%eth0``) or a port is no address.
     """
-    text = F.lower(F.trim(text))
-    long = _ipv6_digits(text)
-    return F.when(text.rlike(rf"^{_IPV4}\z"), F.concat(F.lit("4"), _ipv4_digits(text))).when(
-        text.contains(":"),
-        F.when(long.startswith(_MAPPED), F.concat(F.lit("4"), F.substring(long, 25, 8))).otherwise(F.concat(F.lit("6"), long)),
+    short = lambda digits: F.concat(F.lit("4"), F.substring(digits, 25, 8))
+    from_ipv6 = lambda digits: F.when(digits.startswith(_MAPPED), short(digits)).otherwise(F.concat(F.lit("6"), digits))
+    return _once(
+        F.lower(F.trim(text)),
+        lambda t: F.when(t.rlike(rf"^{_IPV4}\z"), F.concat(F.lit("4"), _ipv4_digits(t))).when(
+            t.contains(":"), _once(_ipv6_digits(t), from_ipv6)
+        ),
     )
 
 
