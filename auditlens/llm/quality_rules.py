@@ -6,7 +6,8 @@ beta prior fitted to the hosts themselves, so that a host with few documents is
 not judged on chance. Documents of a host whose shrunk share exceeds
 ``max_host_rate`` are rejected together with those that fail on their own.
 
-Only Spark's built-in functions run. Hosts are counted
+Only Spark's built-in functions run. Every text is measured once: rows and measures are
+written to the session's shared folder, and hosts and verdicts read them there. Hosts are counted
 with map-side partial sums, so one host holding most documents costs no more than
 many small ones. The rejected hosts are stored and joined back; up to ``SENT_HOSTS`` of them
 are sent to every task, and only a longer list makes the join shuffle.
@@ -18,6 +19,8 @@ empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +135,24 @@ def host_rates(documents: DataFrame) -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Every input row as the struct ``row``, with its measures, ``base_failed`` and ``kept``."""
+def judge(
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    max_host_rate: float = MAX_HOST_RATE,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every input row as the struct ``row``, with its measures, ``base_failed`` and ``kept``.
+
+    ``row`` holds the given ``columns``, or all of them.
+    """
     measured = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("row"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.col(host).isNull().alias("no_host"),
         rule_measures(text_of(text)).alias("measures"),
     ).select("row", F.struct("no_host", "host").alias("host"), "measures", fails_rules(F.col("measures")).alias("failed"))
+    measured = stored(measured, "measured-documents")
     over = host_rates(measured.select("host", "failed")).where(F.col("rate") > max_host_rate)
     rejected = stored(over.select("host", F.lit(True).alias("host_rejected")), "rejected-hosts")
     return measured.join(sent_if_small(rejected, SENT_HOSTS), "host", "left").select(

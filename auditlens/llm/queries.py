@@ -28,7 +28,7 @@ from auditlens.plans.tables import raw
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule measures, and whether it and its host pass."""
-    judged = quality_rules.judge(raw(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    judged = quality_rules.judge(raw(spark, data_dir, "documents"), columns=["doc_id"])
     return judged.select("row.doc_id", "measures.*", "base_failed", "kept")
 
 
