@@ -13,7 +13,10 @@ smallest key that holds each, to be grouped exactly by a 96-bit hash. One more b
 each tells the chunk which windows an earlier document holds elsewhere.
 
 Everything that is shuffled besides the texts is a few bytes per window, and grows in
-proportion to the documents. A passage that most documents share reaches the exact step
+proportion to the documents. Each chunk sends a message to each range, so beyond
+``GROWING_BYTES`` of text both grow with the square root of it, and with them the memory of a
+task: at a hundred times as much text, ten times. A message then holds the same number of
+windows at every size. A passage that most documents share reaches the exact step
 once per chunk, not once per document.
 
 Defined cases: NULL and empty texts have no words; a NULL key comes after all others;
@@ -38,10 +41,30 @@ CHUNK_BYTES = 8 << 20
 #: Bytes of text per range of the sketch, and cells in a range: about twenty cells per window.
 RANGE_BYTES = 6 << 20
 RANGE_CELLS = 1 << 24
+#: Text from which on chunks and ranges become larger, not only more.
+GROWING_BYTES = 1 << 40
 
 _NO_KEY = np.iinfo(np.int64).max
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How many chunks and ranges there are, and how many cells each range has."""
+
+    chunks: int
+    ranges: int
+    cells: int
+
+    @classmethod
+    def of(cls, text_bytes: int) -> _Layout:
+        larger = max(1.0, (text_bytes / GROWING_BYTES) ** 0.5)
+        return cls(
+            1 + int(text_bytes / (CHUNK_BYTES * larger)),
+            1 + int(text_bytes / (RANGE_BYTES * larger)),
+            int(RANGE_CELLS * larger),
+        )
+
+
 def _spread(numbers: np.ndarray) -> bytes:
     """The numbers' bytes by significance, which lets sorted numbers compress."""
     return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
@@ -86,11 +109,13 @@ class _Chunk:
         hashes, text, at = hashes[order], text[order], at[order]
         return cls(hashes, check[order] if checks else check, keys[text], text, at)
 
-    def cells(self, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    def cells(self, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
         """Sketch range and cell of each window; both rise with the hash."""
-        high = self.hashes >> np.uint64(32)
-        place = high * np.uint64(ranges)
-        return (place >> np.uint64(32)).astype(np.int64), ((place & np.uint64(0xFFFFFFFF)) >> np.uint64(8)).astype(np.uint32)
+        half, low = np.uint64(32), np.uint64(0xFFFFFFFF)
+        ranges = np.uint64(layout.ranges)
+        # The hash as a fraction, times the number of ranges; 32 bits stay behind the point.
+        place = (self.hashes >> half) * ranges + ((self.hashes & low) * ranges >> half)
+        return (place >> half).astype(np.int64), ((place & low) * np.uint64(layout.cells) >> half).astype(np.uint32)
 
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
@@ -125,9 +150,9 @@ _SUSPECTS = {"range": pa.int64(), "chunk": pa.int64(), "hashes": pa.binary(), "c
 _REPLY = {"chunk": pa.int64(), "range": pa.int64(), "size": pa.int64(), "bits": pa.binary()}
 
 
-def _cells_of(chunk: _Chunk, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _cells_of(chunk: _Chunk, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Range, cell and first window of each cell touched, and whether two documents touch it."""
-    part, cell = chunk.cells(ranges)
+    part, cell = chunk.cells(layout)
     first = _starts(part, cell)
     if not len(first):
         return part, cell, first, first.astype(bool)
@@ -135,9 +160,9 @@ def _cells_of(chunk: _Chunk, ranges: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return part[first], cell[first], first, several
 
 
-def _suspects_of(chunk: _Chunk, ranges: int, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _suspects_of(chunk: _Chunk, layout: _Layout, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows in suspicious cells: their rows, where each distinct one begins, and its least key."""
-    part, _, first, _ = _cells_of(chunk, ranges)
+    part, _, first, _ = _cells_of(chunk, layout)
     suspicious = np.repeat(_answers(replies, len(part)), np.diff(np.r_[first, len(chunk.hashes)]))
     rows = np.flatnonzero(suspicious)
     begin = _starts(chunk.hashes[rows], chunk.checks[rows])
@@ -178,16 +203,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     """One row per document: ``n_words``, ``n_removed``, and ``text``, the words left joined by spaces."""
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
-    chunks, ranges = 1 + size // CHUNK_BYTES, 1 + size // RANGE_BYTES
+    layout = _Layout.of(size)
     dealt = docs.select(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(chunks)).alias("chunk"),
+        F.pmod(F.xxhash64(F.col(key)), F.lit(layout.chunks)).alias("chunk"),
         F.col(key).alias("key"),
         F.col(text).cast("string").alias("text"),
     )
 
     def sketch(table: pa.Table) -> pa.Table:
         chunk = _Chunk.of(table["key"], table["text"], window, checks=False)
-        part, cell, _, several = _cells_of(chunk, ranges)
+        part, cell, _, several = _cells_of(chunk, layout)
         out = {"range": [], "chunk": [], "cells": []}
         for r, a, b in _per_range(part):
             out["range"].append(r)
@@ -196,7 +221,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         return _rows(out, _SKETCH)
 
     def merge(table: pa.Table) -> pa.Table:
-        touched = np.zeros(RANGE_CELLS, dtype=np.uint8)
+        touched = np.zeros(layout.cells, dtype=np.uint8)
         sketches = [_gather(c.as_py(), np.uint32) for c in table["cells"]]
         for s in sketches:
             cell = s >> np.uint32(1)
@@ -211,9 +236,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         out = {name: [] for name in _SUSPECTS}
         if table.num_rows:
             chunk = _Chunk.of(table["key"], table["text"], window, checks=True)
-            rows, begin, least = _suspects_of(chunk, ranges, replies)
+            rows, begin, least = _suspects_of(chunk, layout, replies)
             hashes, checks = chunk.hashes[rows][begin], chunk.checks[rows][begin]
-            part = chunk.cells(ranges)[0][rows][begin]
+            part = chunk.cells(layout)[0][rows][begin]
             for r, a, b in _per_range(part):
                 out["range"].append(r)
                 out["chunk"].append(table["chunk"][0].as_py())
@@ -243,7 +268,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             return out_schema.empty_table()
         chunk = _Chunk.of(table["key"], table["text"], window, checks=True)
         first_round = replies.filter(pa.compute.equal(replies["step"], 1))
-        rows, begin, least = _suspects_of(chunk, ranges, first_round)
+        rows, begin, least = _suspects_of(chunk, layout, first_round)
         elsewhere = _answers(replies.filter(pa.compute.equal(replies["step"], 2)), len(begin))
         each = np.diff(np.r_[begin, len(rows)])
         gone = rows[np.repeat(elsewhere, each) | (chunk.keys[rows] > np.repeat(least, each))]

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -49,6 +50,26 @@ def test_repeated_passages_match_a_plain_search(spark, monkeypatch):
     assert substring_dedup.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_sketch_cells_tell_windows_apart_at_any_size():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 100_000, dtype=np.uint64))
+    for text_bytes in (0, 10**9, 10**12, 10**14):
+        layout = substring_dedup._Layout.of(text_bytes)
+        # As close together as the windows of this much text, one in six bytes.
+        close = hashes // np.uint64(max(1, text_bytes // 6 // len(hashes)))
+        chunk = substring_dedup._Chunk(close, *[close[:0]] * 4)
+        part, cell = chunk.cells(layout)
+        assert part.max() < layout.ranges and cell.max() < layout.cells
+        place = part * layout.cells + cell
+        assert (np.diff(place) >= 0).all()
+        assert len(np.unique(place)) > 0.9 * len(hashes)
+
+
+def test_messages_grow_in_proportion_to_the_text():
+    for text_bytes in (10**12, 10**13, 10**14, 10**15):
+        layout = substring_dedup._Layout.of(text_bytes)
+        assert text_bytes / 6 / (layout.chunks * layout.ranges) > 7
+
+
 def _edited(text, changes, seed):
     rng, words = random.Random(seed), text.split()
     for _ in range(changes):
