@@ -9,7 +9,8 @@ Labels are found by propagation on the actor-address graph rather than by
 pairing actors: each round, an address takes the least label of its actors,
 then each actor the least label of its addresses, then each label jumps to
 its own label's label, which halves chains.  Only edges are shuffled, never
-pairs of actors.  Each round's labels are checkpointed to the shared folder,
+pairs of actors, and adaptive execution splits the edges of a robot that uses
+very many addresses over several tasks.  Each round's labels are checkpointed to the shared folder,
 cutting the lineage so that a lost executor recomputes one round, not all.
 The loop ends when a round changes no label, which always happens since
 labels only decrease.
@@ -35,21 +36,6 @@ def actor_address_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def placed_by(df: DataFrame, key: str) -> DataFrame:
-    """A checkpointed copy hash-partitioned by ``key``, which later steps on that key do not shuffle again.
-
-    A checkpoint forgets its partitioning when adaptive execution plans it, so
-    that is off while this copy is written.
-    """
-    conf = df.sparkSession.conf
-    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return df.repartition(parts, key).checkpoint(eager=True)
-    finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
-
-
 def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) -> DataFrame:
     """One row per actor: email, component (least email in it) and size."""
     spark = df.sparkSession
@@ -60,14 +46,11 @@ def actor_ip_components(df: DataFrame, max_actors: int = DEFAULT_MAX_ACTORS) ->
     edges = actor_address_edges(df)
     shared = edges.groupBy("ip").agg(F.count(F.lit(1)).alias("actors")).where(F.col("actors") <= max_actors)
     links = edges.join(shared.select("ip"), "ip").checkpoint(eager=True)
-    # Edges outnumber actors; keep them partitioned both ways so that the
-    # joins of every round shuffle labels, never edges.
-    by_actor, by_address = placed_by(links, "email"), placed_by(links, "ip")
 
     labels = nodes.select("email", F.col("email").alias("comp")).checkpoint(eager=True)
     while True:
-        per_ip = by_actor.join(labels, "email").groupBy("ip").agg(F.min("comp").alias("m"))
-        offered = by_address.join(per_ip, "ip").groupBy("email").agg(F.min("m").alias("m"))
+        per_ip = links.join(labels, "email").groupBy("ip").agg(F.min("comp").alias("m"))
+        offered = links.join(per_ip, "ip").groupBy("email").agg(F.min("m").alias("m"))
         moved = labels.join(offered, "email", "left").select(
             "email", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp"), F.col("comp").alias("before")
         )

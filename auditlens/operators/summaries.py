@@ -33,10 +33,9 @@ def _time_bounds(df: DataFrame, first: str, last: str) -> list[Column]:
 def top_actors(df: DataFrame, k: int = 20) -> DataFrame:
     """Actors with the most events; tied actors share a rank, so ties at the edge may give more than k.
 
-    Counting is a grouped aggregate.  The k-th highest count is found with a
-    distributed top-k (each task keeps its best k), and only actors at or
-    above it are ranked, so the final single-partition window holds about k
-    rows however many actors there are.
+    Counting is a grouped aggregate.  Ranks follow from how many actors share each
+    of the k highest counts, so at most k rows are ranked in one task, however many
+    actors are tied.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -45,10 +44,11 @@ def top_actors(df: DataFrame, k: int = 20) -> DataFrame:
         .groupBy(email().alias("email"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    kth = counts.orderBy(F.desc("events")).limit(k).agg(F.min("events")).scalar()
-    leaders = counts.where(F.col("events") >= kth)
-    ranked = leaders.withColumn("rank", F.rank().over(Window.orderBy(F.desc("events"))).cast("int"))
-    return ranked.where(F.col("rank") <= k).orderBy("rank", "email")
+    highest = counts.groupBy("events").agg(F.count(F.lit(1)).alias("actors")).orderBy(F.desc("events")).limit(k)
+    above = Window.orderBy(F.desc("events")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = highest.select("events", (F.coalesce(F.sum("actors").over(above), F.lit(0)) + 1).alias("rank"))
+    leaders = counts.join(ranks.where(F.col("rank") <= k), "events")
+    return leaders.select("email", "events", F.col("rank").cast("int").alias("rank")).orderBy("rank", "email")
 
 
 def denied_ratio_by_action(df: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ batch's partial is written to ``partials/batch=<id>``, replacing that folder,
 so a batch replayed after a stop overwrites its own earlier output instead of
 adding to it.  Partials are much smaller than the rows they summarise, and
 reading the merged result is a batch aggregate over them.
+
+Every ``FOLD_EVERY`` batches, all partials so far are added up into one and written to
+``folded/<id>``.  Later reads take the latest such folder and the batches after it, so
+they do not slow down as a stream runs on.  A fold counts once its ``complete`` file is
+there, which is written last; one cut short is written again with its batch.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,9 +33,19 @@ from auditlens.operators.evidence import lists_from_counts, merge_value_counts,
 from auditlens.streaming.sources import run_to_end
 
 
+FOLD_EVERY = 50
+_FOLDED = "up_to long"
+
+#: How partials add up, by column; all other columns are keys.
+_ADDED_UP = {"n": F.sum, "events": F.sum, "denied": F.sum, "first": F.min, "last": F.max}
+
+
 @dataclass(frozen=True)
 class StreamedSummary:
-    """A summary as a partial step per batch and a merge step over all partials."""
+    """A summary as a partial step per batch and a merge step over all partials.
+
+    Partials hold keys and the columns that ``_ADDED_UP`` names.
+    """
 
     name: str
     partial: Callable[[DataFrame], dict[str, DataFrame]]
@@ -52,10 +68,7 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
     def step(batch: DataFrame, batch_id: int) -> None:
         parts = summary.partial(batch)
         for part, frame in parts.items():
-            writer = frame.write.mode("overwrite")
-            if summary.stored_by:
-                writer = writer.partitionBy(summary.stored_by)
-            writer.parquet(f"{root}/{part}/batch={batch_id}")
+            _write_partial(frame, summary, f"{root}/{part}/batch={batch_id}")
         if summary.emit is not None:
             touched = {
                 part: spark.read.schema(schema)
@@ -63,25 +76,73 @@ def run_summary(stream: DataFrame, summary: StreamedSummary, root: str, trigger:
                 .parquet(f"{root}/{part}/batch={batch_id}")
                 for part, schema in schemas.items()
             }
-            earlier = _read_partials(spark, root, schemas, F.col("batch") < batch_id)
+            earlier = _read_partials(spark, root, schemas, batch_id)
             summary.emit(earlier, touched).write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            _fold(spark, summary, root, schemas, batch_id)
 
     return run_to_end(stream.writeStream.foreachBatch(step), f"{root}/checkpoint", trigger)
 
 
+def _write_partial(frame: DataFrame, summary: StreamedSummary, path: str) -> None:
+    by = summary.stored_by
+    if by in frame.columns:
+        # Few files per folder, while a busy folder's rows are still split over tasks.
+        frame.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
+    else:
+        frame.write.mode("overwrite").parquet(path)
+
+
+def _add_up(partials: DataFrame) -> DataFrame:
+    """One row per key, of the same columns and types."""
+    keys = [c for c in partials.columns if c not in _ADDED_UP]
+    values = [_ADDED_UP[c](c).alias(c) for c in partials.columns if c in _ADDED_UP]
+    return partials.groupBy(*keys).agg(*values).select(*partials.columns) if values else partials.distinct()
+
+
+def _fold(spark: SparkSession, summary: StreamedSummary, root: str, schemas: dict[str, StructType], batch_id: int) -> None:
+    """Add up all partials up to a batch into one."""
+    for part, rows in _read_partials(spark, root, schemas, batch_id + 1).items():
+        _write_partial(_add_up(rows), summary, f"{root}/folded/{batch_id}/{part}")
+    done = spark.createDataFrame([(batch_id,)], _FOLDED).coalesce(1)
+    done.write.mode("overwrite").parquet(f"{root}/folded/{batch_id}/complete")
+
+
+def _last_fold(spark: SparkSession, root: str, before: int | None) -> int:
+    """The latest batch, of those before the given one, up to which partials are added up; -1 without any."""
+    try:
+        folds = spark.read.schema(_FOLDED).parquet(f"{root}/folded/*/complete")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    last = folds.where(F.lit(True) if before is None else F.col("up_to") < before).agg(F.max("up_to")).first()[0]
+    return -1 if last is None else last
+
+
 def _part_schemas(spark: SparkSession, summary: StreamedSummary, rows: StructType) -> dict[str, StructType]:
     """Each part's schema. Batches without a match leave no file to read it from."""
     return {part: frame.schema for part, frame in summary.partial(spark.createDataFrame([], rows)).items()}
 
 
 def _read_partials(
-    spark: SparkSession, root: str, schemas: dict[str, StructType], batches: Column | None = None
+    spark: SparkSession, root: str, schemas: dict[str, StructType], before: int | None = None
 ) -> dict[str, DataFrame]:
+    """The partials of all batches, or of those before the given one, added up as far as a fold reaches."""
+    folded = _last_fold(spark, root, before)
+    wanted = F.col("batch") > folded
+    if before is not None:
+        wanted &= F.col("batch") < before
+
     def read(part: str, schema: StructType) -> DataFrame:
         # Named here because Spark finds no batch numbers while all batches are empty.
         numbered = StructType([*schema.fields, StructField("batch", LongType())])
         rows = spark.read.schema(numbered).option("basePath", f"{root}/{part}").parquet(f"{root}/{part}")
-        return (rows if batches is None else rows.where(batches)).select(*schema.names)
+        rows = rows.where(wanted).select(*schema.names)
+        if folded < 0:
+            return rows
+        path = f"{root}/folded/{folded}/{part}"
+        return rows.unionByName(spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names))
 
     return {part: read(part, schema) for part, schema in schemas.items()}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions.time import hour_index
 from auditlens.operators import components, sketches
+from auditlens.operators.summaries import top_actors
 from auditlens.plans.tables import audit_log
 from tests.rows import event, frame
 
@@ -93,11 +94,18 @@ def test_gateways_link_nothing(spark):
     assert got == {"u0": ("u0", 2), "u1": ("u0", 2), "u2": ("u2", 1), "u3": ("u3", 1)}
 
 
-def test_placed_edges_are_not_shuffled_again(spark):
-    edges = spark.createDataFrame([("a@x", "10.0.0.1"), ("b@x", "10.0.0.1")], "email string, ip string")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    components.shared_root(spark)
-    by_address = components.placed_by(edges, "ip").groupBy("ip").count()
-    assert "Exchange" not in by_address._jdf.queryExecution().executedPlan().toString()
-    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
-    assert [tuple(r) for r in by_address.collect()] == [("10.0.0.1", 2)]
+def test_a_robot_with_many_addresses_joins_its_neighbours(spark):
+    rows = [event("2024-01-15 10:00:00", email="robot", ip=f"10.0.{i // 250}.{i % 250}") for i in range(600)]
+    rows += [event("2024-01-15 10:00:00", email=f"u{i}", ip=f"10.0.0.{i}") for i in range(20)]
+    rows += [event("2024-01-15 10:00:00", email="alone", ip="10.9.9.9")]
+    got = {(r.email, r.component, r.size) for r in components.actor_ip_components(frame(spark, rows)).collect()}
+    assert got == {("alone", "alone", 1), ("robot", "robot", 21), *((f"u{i}", "robot", 21) for i in range(20))}
+
+
+def test_actors_tied_at_the_edge_all_rank(spark):
+    events = {"a": 5, "b": 4, "c": 4, "d": 3, "e": 3, "f": 3, "g": 1}
+    rows = [event("2024-01-15 10:00:00", email=e) for e, n in events.items() for _ in range(n)]
+    ranks = {"a": 1, "b": 2, "c": 2, "d": 4, "e": 4, "f": 4, "g": 7}
+    for k in range(1, 8):
+        got = [tuple(r) for r in top_actors(frame(spark, rows), k).collect()]
+        assert got == [(e, events[e], r) for e, r in ranks.items() if r <= k]

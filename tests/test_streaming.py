@@ -96,6 +96,29 @@ def test_summaries_over_several_batches_equal_the_batch_answer(spark, sf001):
             assert latest == final
 
 
+@pytest.mark.parametrize("summary", [summaries.HOURLY_SERVICE_COUNTS, summaries.DENIED_BURSTS, summaries.ACTOR_PROFILES])
+def test_folded_batches_are_not_read_again(spark, sf001, monkeypatch, summary):
+    monkeypatch.setattr(summaries, "FOLD_EVERY", 2)
+    root, inbox, files = _staged(sf001, parts=5)
+    for f in files:
+        os.link(f, os.path.join(inbox, os.path.basename(f)))
+    schema = raw(spark, sf001, "audit_log").schema
+    out = os.path.join(root, "out")
+    summaries.run_summary(file_stream(spark, inbox, "audit_log-*.parquet", schema, max_files_per_trigger=1), summary, out)
+    assert sorted(os.listdir(f"{out}/folded")) == ["1", "3"]
+    expected = summary.merge(summary.partial(raw(spark, sf001, "audit_log")))
+    for part in summary.partial(raw(spark, sf001, "audit_log")):
+        for batch in range(4):
+            os.rename(f"{out}/{part}/batch={batch}", f"{root}/{part}-{batch}")
+    assert _rows(summaries.read_summary(spark, summary, out, schema)) == _rows(expected)
+    # A fold without its last file was cut short; the one before it serves.
+    os.rename(f"{out}/folded/3/complete", f"{root}/complete")
+    for part in summary.partial(raw(spark, sf001, "audit_log")):
+        for batch in (2, 3):
+            os.rename(f"{root}/{part}-{batch}", f"{out}/{part}/batch={batch}")
+    assert _rows(summaries.read_summary(spark, summary, out, schema)) == _rows(expected)
+
+
 def test_search_alerts_are_delivered_once(spark, sf001):
     root, inbox, files = _staged(sf001)
     schema = raw(spark, sf001, "audit_log").schema
