@@ -59,9 +59,13 @@ def ocsf_events(df: DataFrame, *, product: str = "audit log") -> DataFrame:
     )
 
 
-def export_ocsf(df: DataFrame, path: str) -> None:
-    """Write the log to a folder of JSON lines, one per event, replacing it. NULL fields are left out."""
-    ocsf_events(df).write.mode("overwrite").json(path)
+def export_ocsf(df: DataFrame, path: str, *, compression: str = "gzip") -> None:
+    """Write the log to a folder of JSON lines, one per event, replacing it. NULL fields are left out.
+
+    Every line repeats the schema's field names, so the files are compressed, about tenfold; pass
+    ``compression="none"`` for a system that loads plain text only.
+    """
+    ocsf_events(df).write.mode("overwrite").json(path, compression=compression)
 
 
 def read_ocsf(spark: SparkSession, path: str) -> DataFrame:

@@ -28,3 +28,14 @@ def test_events_survive_the_export(spark, tmp_path):
     assert found["a"].src_endpoint.ip is None and found["b"].src_endpoint.ip == "10.0.0.1"
     lines = [json.loads(r.value) for r in spark.read.text(path).collect()]
     assert len(lines) == 3 and all(e["class_uid"] == 6003 and e["type_uid"] == 600399 for e in lines)
+
+
+def test_repeated_field_names_take_little_space(spark, tmp_path):
+    log = frame(spark, [event("2024-01-01 00:00:00", event_id=f"e{i}") for i in range(2000)]).coalesce(1)
+    sizes = {}
+    for name, options in {"default": {}, "plain": {"compression": "none"}}.items():
+        path = tmp_path / name
+        export_ocsf(log, str(path), **options)
+        sizes[name] = sum(f.stat().st_size for f in path.glob("part-*"))
+        assert read_ocsf(spark, str(path)).select("metadata.uid").distinct().count() == 2000
+    assert sizes["default"] * 5 < sizes["plain"]
