@@ -83,7 +83,8 @@ class Layout:
 
 def _block_sums(rows: np.ndarray, at: Layout) -> np.ndarray:
     padded = np.concatenate([rows, np.zeros((1, rows.shape[1]), rows.dtype)])
-    sums = np.add.reduceat(padded, at.block_start, axis=0)
+    # The last block ends before the added row: one more number, even a zero, changes the order of a sum.
+    sums = np.add.reduceat(padded, np.r_[at.block_start, len(rows)], axis=0)[:-1]
     sums[at.block_size == 0] = 0
     return sums
 

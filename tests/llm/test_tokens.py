@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.llm import packing, quality_classifier, token_counts
+from auditlens.llm import convolution, packing, quality_classifier, token_counts
 from tests.llm.documents import ODD, frame, prose
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -68,6 +68,16 @@ def test_cuts_cost_no_more_than_any_other_plan():
         assert sum(12 + price[c] for c in cuts[1:]) == best[position[-1]]
 
 
+def test_a_text_scores_the_same_alone_and_among_others():
+    weights = convolution.Weights.start(3)
+    tables = convolution.pair_tables(weights)
+    texts = [prose(60, i).encode()[: 7 * i] for i in range(60)]
+    score = lambda chosen: convolution.score(
+        np.frombuffer(b"".join(chosen), np.uint8), np.cumsum([0, *map(len, chosen)]), weights, tables
+    ).tolist()
+    assert score(texts) == [score([t])[0] for t in texts]
+
+
 def test_the_classifier_learns_what_it_has_not_seen(spark):
     poor = lambda i: " ".join(w + random.Random(i).choice(["$$$", "###"]) for w in prose(60, i).split())
     texts = [prose(60, i) if i % 2 else poor(i) for i in range(600)] + ODD
