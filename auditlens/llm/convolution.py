@@ -83,8 +83,7 @@ class Layout:
 
 def _block_sums(rows: np.ndarray, at: Layout) -> np.ndarray:
     padded = np.concatenate([rows, np.zeros((1, rows.shape[1]), rows.dtype)])
-    # The last block ends before the added row: one more number, even a zero, changes the order of a sum.
-    sums = np.add.reduceat(padded, np.r_[at.block_start, len(rows)], axis=0)[:-1]
+    sums = np.add.reduceat(padded, at.block_start, axis=0)
     sums[at.block_size == 0] = 0
     return sums
 
@@ -120,6 +119,8 @@ def pair_tables(w: Weights) -> list[np.ndarray]:
 
 def score(data: np.ndarray, text_start: np.ndarray, w: Weights, tables: list[np.ndarray]) -> np.ndarray:
     """One probability per text of ``data``, which depends on that text alone."""
+    # An empty text closes the last one: the padding that _block_sums adds would change the order of its sums.
+    text_start = np.r_[text_start, text_start[-1]]
     at = Layout.of(text_start)
     following = [b.astype(np.uint16) for b in _following(data, text_start)]
     response = np.take(tables[0], following[0] * np.uint16(256) + following[1], axis=0)
@@ -127,7 +128,7 @@ def score(data: np.ndarray, text_start: np.ndarray, w: Weights, tables: list[np.
         response += np.take(table, following[2 * k] * np.uint16(256) + following[2 * k + 1], axis=0)
     np.maximum(response, 0, out=response)
     units = np.maximum(_layer(_chunk_means(_block_sums(response, at), at), w.units) + w.unit_bias, 0)
-    return _probability((np.maximum.reduceat(units, at.text_first, axis=0) * w.output).sum(axis=1) + w.bias)
+    return _probability((np.maximum.reduceat(units, at.text_first, axis=0) * w.output).sum(axis=1) + w.bias)[:-1]
 
 
 def _layer(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
